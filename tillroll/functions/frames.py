@@ -59,3 +59,45 @@ def long_features(df: DataFrame, keys: Sequence[str], features: Sequence[str]) -
     """Unpivot feature columns to (keys..., feature, value DOUBLE) rows."""
     cast = df.select(*keys, *[F.col(f).cast("double").alias(f) for f in features])
     return cast.unpivot(list(keys), list(features), "feature", "value")
+
+
+# Largest dimension table (in rows) that a join broadcasts to every task; beyond it
+# the join is left to Spark's planner (sort-merge, or broadcast from runtime sizes).
+BROADCAST_ROW_LIMIT = 500_000
+
+
+def join_dimension(
+    fact: DataFrame, dim: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
+    """Join a large fact frame to a dimension, broadcasting the dimension only after
+    checking that its row count is within max_rows."""
+    if dim.count() <= max_rows:
+        dim = F.broadcast(dim)
+    return fact.join(dim, on, how)
+
+
+def inline_rows(*structs: Column) -> Column:
+    """Turn one row of aggregates into several rows: pass F.struct(...) per output row."""
+    return F.inline(F.array(*structs))
+
+
+def distinct_count(df: DataFrame, column: str, alias: str) -> DataFrame:
+    """One row: the exact number of distinct non-null values of a column.
+
+    A distinct over one column is a plain two-phase aggregate that reads one column,
+    instead of expanding every row once per distinct aggregate of a wider query.
+    """
+    return (
+        df.select(column)
+        .filter(F.col(column).isNotNull())
+        .distinct()
+        .agg(F.count(F.lit(1)).alias(alias))
+    )
+
+
+def cross_all(frames: list[DataFrame]) -> DataFrame:
+    """Cross join one-row frames into a single row."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.crossJoin(F.broadcast(f))
+    return out
