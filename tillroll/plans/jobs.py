@@ -866,3 +866,77 @@ def traffic_by_period(spark: SparkSession, root: str) -> DataFrame:
 def basket_profile_by_time(spark: SparkSession, root: str) -> DataFrame:
     """Trip value, items and products by weekday and daypart."""
     return traffic.basket_profile_by_time(_hourly(spark, root, True))
+
+
+# ---------------------------------------------------------------- report
+
+
+def _metrics(section: str, frame: DataFrame, columns: list[str]) -> DataFrame:
+    """Turn chosen columns of a one-row frame into (section, metric, value) rows."""
+    return frame.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(section).alias("section"), F.lit(c).alias("metric"), F.col(c).cast("double").alias("value"))
+                    for c in columns
+                ]
+            )
+        )
+    )
+
+
+def dataset_summary_report(spark: SparkSession, root: str) -> DataFrame:
+    """Headline figures over all eight tables as (section, metric, value) rows: table
+    sizes, transaction totals, household coverage, campaigns, coupons, redemptions,
+    promotions and mean spend by age band and household size."""
+    tables = load_tables(spark, root)
+    lines = tables["transaction_lines"]
+    sizes = table_overview(spark, tables).select(
+        F.lit("tables").alias("section"), F.concat(F.col("table_name"), F.lit(".rows")).alias("metric"),
+        F.col("row_count").cast("double").alias("value"),
+    )
+    tx = _metrics(
+        "transactions",
+        sales.transaction_summary(lines),
+        ["lines", "households", "products", "stores", "baskets", "day_span", "total_sales", "mean_sales", "median_sales"],
+    )
+    coverage = quality.key_overlap(lines, tables["demographics"], "household_id", "demographics").unionByName(
+        quality.key_overlap(lines, tables["campaigns"], "household_id", "campaigns")
+    ).select(
+        F.lit("coverage").alias("section"),
+        F.concat(F.col("right_table"), F.lit(".coverage_pct")).alias("metric"),
+        F.col("coverage_pct").alias("value"),
+    )
+    camp = _metrics(
+        "campaigns",
+        marketing.campaign_participation(tables["campaigns"], tables["demographics"]),
+        ["exposures", "campaigns", "households", "pct_of_demographics", "mean_per_household"],
+    )
+    cov = _metrics(
+        "coupons", coupons.coupon_coverage(tables["coupons"]), ["rows", "coupons", "products", "mean_products", "max_products"]
+    )
+    red = _metrics(
+        "redemptions",
+        coupons.redemption_summary(tables["coupon_redemptions"], tables["coupons"], tables["demographics"]),
+        ["events", "coupons_redeemed", "households", "pct_coupons_redeemed", "mean_per_household"],
+    )
+    recip = _metrics(
+        "redemptions",
+        coupons.recipient_redemption_rate(tables["campaigns"], tables["coupons"], tables["coupon_redemptions"]),
+        ["recipients", "redeemers", "pct"],
+    )
+    promo = _metrics(
+        "promotions", marketing.promotion_summary(tables["promotions"]), ["rows", "products", "stores", "weeks"]
+    )
+    promoted = _metrics(
+        "promotions", marketing.top_sellers_promoted(lines, tables["promotions"], 100), ["promoted", "pct"]
+    )
+    spend = segments.spend_by_demographic(lines, tables["demographics"]).select(
+        F.lit("spend_by_demographic").alias("section"),
+        F.concat(F.col("attribute"), F.lit("="), F.col("value"), F.lit(".mean_spend")).alias("metric"),
+        F.col("mean_spend").alias("value"),
+    )
+    out = sizes
+    for part in (tx, coverage, camp, cov, red, recip, promo, promoted, spend):
+        out = out.unionByName(part)
+    return out
