@@ -75,6 +75,9 @@ def _close(a, b, tol: float) -> bool:
         return bool(a) == bool(b)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
         return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
+    if isinstance(a, datetime) != isinstance(b, datetime) and isinstance(a, date) and isinstance(b, date):
+        a = a.date() if isinstance(a, datetime) else a
+        b = b.date() if isinstance(b, datetime) else b
     if isinstance(a, datetime) and isinstance(b, datetime):
         return a == b
     if isinstance(a, date) and isinstance(b, date):
