@@ -70,17 +70,20 @@ def item_support(items: DataFrame, level: str, min_items: int = 2) -> DataFrame:
     )
 
 
-def association_rules(items: DataFrame, min_support: float = 0.01, min_items: int = 2) -> DataFrame:
+def association_rules(
+    items: DataFrame, min_support: float = 0.01, min_items: int = 2, persist=None
+) -> DataFrame:
     """Ordered rules between items of kept baskets (at least min_items items).
 
     min_support prunes single items only; N stays the number of kept baskets. The
     surviving items number at most (mean basket width) / min_support, so they are
-    broadcast as a bounded set.
+    broadcast as a bounded set. ``persist(df, name)``, when given, writes the kept
+    basket items once so the counts and the pair self-join all read that table.
     """
-    sizes = items.groupBy("basket_id").agg(F.count(F.lit(1)).alias("_size"))
-    kept_ids = sizes.filter(F.col("_size") >= min_items).select("basket_id")
-    kept = items.join(kept_ids, "basket_id", "left_semi")
-    n = kept_ids.agg(F.count(F.lit(1)).alias("_n"))
+    kept = kept_baskets(items, min_items)
+    if persist is not None:
+        kept = persist(kept, "kept_basket_items")
+    n = kept.agg(F.count_distinct("basket_id").alias("_n"))
     support = kept.groupBy("item").agg(F.count(F.lit(1)).alias("_item_baskets")).crossJoin(F.broadcast(n))
     frequent = support.filter(F.col("_item_baskets") >= F.lit(min_support) * F.col("_n"))
     pruned = kept.join(F.broadcast(frequent.select("item")), "item", "left_semi")
@@ -165,6 +168,11 @@ def product_pairs(
     )
 
 
+def multi_department_items(merch: DataFrame) -> DataFrame:
+    """Distinct departments of baskets holding two or more departments."""
+    return _multi_department(merch)
+
+
 def _multi_department(merch: DataFrame) -> DataFrame:
     items = basket_items(merch, "department")
     return kept_baskets(items, 2).drop("_size")
@@ -175,9 +183,11 @@ def _top_departments(multi: DataFrame, top: int) -> DataFrame:
     return counts.orderBy(F.col("_k").desc(), F.col("item")).limit(top).select("item")
 
 
-def department_pairs(merch: DataFrame, top: int = 8) -> DataFrame:
-    """Unordered pair counts among the top departments of multi-department baskets."""
-    multi = _multi_department(merch)
+def department_pairs(merch: DataFrame, top: int = 8, multi: DataFrame | None = None) -> DataFrame:
+    """Unordered pair counts among the top departments of multi-department baskets.
+
+    ``multi`` may pass the multi-department basket items already computed."""
+    multi = multi if multi is not None else _multi_department(merch)
     m = multi.select("basket_id").distinct().agg(F.count(F.lit(1)).alias("_m"))
     held = multi.join(F.broadcast(_top_departments(multi, top)), "item", "left_semi")
     a = held.select("basket_id", F.col("item").alias("department_1"))
@@ -199,10 +209,12 @@ def department_pairs(merch: DataFrame, top: int = 8) -> DataFrame:
     )
 
 
-def department_affinity(merch: DataFrame, anchor: str = "GROCERY", top: int = 8) -> DataFrame:
+def department_affinity(
+    merch: DataFrame, anchor: str = "GROCERY", top: int = 8, multi: DataFrame | None = None
+) -> DataFrame:
     """Share of multi-department anchor baskets that also hold each other top department."""
-    pairs = department_pairs(merch, top)
-    multi = _multi_department(merch)
+    multi = multi if multi is not None else _multi_department(merch)
+    pairs = department_pairs(merch, top, multi)
     with_anchor = multi.filter(F.col("item") == anchor).agg(F.count(F.lit(1)).alias("_a"))
     mine = pairs.filter((F.col("department_1") == anchor) | (F.col("department_2") == anchor)).select(
         F.when(F.col("department_1") == anchor, F.col("department_2"))

@@ -547,19 +547,26 @@ def basket_breadth(spark: SparkSession, root: str) -> DataFrame:
 def item_support(spark: SparkSession, root: str) -> DataFrame:
     """Share of multi-item baskets holding each category and each department."""
     merch = _merch(spark, root)
-    return baskets.item_support(baskets.basket_items(merch, "product_category"), "category").unionByName(
-        baskets.item_support(baskets.basket_items(merch, "department"), "department")
-    )
+    ws = Workspace(spark, "item_support")
+    categories = ws.save(baskets.basket_items(merch, "product_category"), "category_items")
+    departments = ws.save(baskets.basket_items(merch, "department"), "department_items")
+    return baskets.item_support(categories, "category").unionByName(baskets.item_support(departments, "department"))
+
+
+def _rules(spark: SparkSession, root: str, item: str, min_support: float) -> DataFrame:
+    ws = Workspace(spark, f"association_rules_{item}")
+    items = ws.save(baskets.basket_items(_merch(spark, root), item), "basket_items")
+    return baskets.association_rules(items, min_support, persist=ws.save)
 
 
 def basket_category_rules(spark: SparkSession, root: str) -> DataFrame:
     """Ordered category association rules (item support at least 0.05)."""
-    return baskets.association_rules(baskets.basket_items(_merch(spark, root), "product_category"), 0.05)
+    return _rules(spark, root, "product_category", 0.05)
 
 
 def department_association_rules(spark: SparkSession, root: str) -> DataFrame:
     """Ordered department association rules (item support at least 0.10)."""
-    return baskets.association_rules(baskets.basket_items(_merch(spark, root), "department"), 0.10)
+    return _rules(spark, root, "department", 0.10)
 
 
 def frequent_products(spark: SparkSession, root: str) -> DataFrame:
@@ -572,14 +579,22 @@ def product_pairs(spark: SparkSession, root: str) -> DataFrame:
     return baskets.product_pairs(_merch(spark, root), _t(spark, root, "products"), 50, 100, 10)
 
 
+def _multi_departments(spark: SparkSession, root: str, job: str) -> tuple[DataFrame, DataFrame]:
+    merch = _merch(spark, root)
+    multi = Workspace(spark, job).save(baskets.multi_department_items(merch), "multi_department_items")
+    return merch, multi
+
+
 def department_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Pair counts among the eight most common departments of multi-department baskets."""
-    return baskets.department_pairs(_merch(spark, root), 8)
+    merch, multi = _multi_departments(spark, root, "department_pairs")
+    return baskets.department_pairs(merch, 8, multi)
 
 
 def department_affinity(spark: SparkSession, root: str) -> DataFrame:
     """Share of multi-department GROCERY baskets holding each other top department."""
-    return baskets.department_affinity(_merch(spark, root), "GROCERY", 8)
+    merch, multi = _multi_departments(spark, root, "department_affinity")
+    return baskets.department_affinity(merch, "GROCERY", 8, multi)
 
 
 # ---------------------------------------------------------------- coupons
@@ -740,9 +755,12 @@ def segment_households(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _segment_totals(spark: SparkSession, root: str) -> DataFrame:
-    return segments.surveyed_product_totals(
+    """Merchandise totals per (surveyed household, product), written once per job run
+    because each segment report reads them several times."""
+    totals = segments.surveyed_product_totals(
         _lines(spark, root), _t(spark, root, "products"), _t(spark, root, "demographics")
     )
+    return Workspace(spark, "segment_totals").save(totals, "household_product_totals")
 
 
 def income_category_penetration(spark: SparkSession, root: str) -> DataFrame:
