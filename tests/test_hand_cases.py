@@ -120,3 +120,39 @@ def test_mutual_information_is_non_negative_and_ranked(spark):
     out = {r.feature: r for r in stats.continuous_mutual_information(df, ["signal", "noise"], k=3).collect()}
     assert out["signal"].mutual_information > out["noise"].mutual_information >= 0
     assert out["signal"].mi_rank == 1
+
+
+def _digamma_int(n: int) -> float:
+    return -0.5772156649015329 + sum(1.0 / i for i in range(1, n))
+
+
+def _brute_force_mi(x, y, k):
+    x, y = np.asarray(x, float), np.asarray(y)
+    keep = np.isin(y, [c for c in np.unique(y) if (y == c).sum() > 1])
+    x, y = x[keep], y[keep]
+    n = len(x)
+    terms_k, terms_ny, terms_m = [], [], []
+    for i in range(n):
+        same = np.abs(x[y == y[i]] - x[i])
+        kk = min(k, len(same) - 1)
+        r = np.sort(same)[kk]
+        m = int((np.abs(x - x[i]) < r).sum())
+        terms_k.append(_digamma_int(kk))
+        terms_ny.append(_digamma_int(int((y == y[i]).sum())))
+        terms_m.append(_digamma_int(max(m, 1)))
+    return max(0.0, _digamma_int(n) + np.mean(terms_k) - np.mean(terms_ny) - np.mean(terms_m))
+
+
+def test_continuous_information_matches_brute_force(spark):
+    rng = np.random.default_rng(11)
+    y = (rng.random(500) < 0.4).astype(int)
+    x = rng.normal(size=500) + 0.8 * y
+    # One extra class with a single member is left out; one with two members caps k at 1.
+    y = np.concatenate([y, [5, 6, 6]])
+    x = np.concatenate([x, [0.1, 0.2, 0.35]])
+    rows = [(i, int(c), float(v)) for i, (c, v) in enumerate(zip(y, x))]
+    df = spark.createDataFrame(rows, "household_id BIGINT, churn INT, f DOUBLE")
+    got = stats.continuous_mutual_information(df, ["f"], k=3, buckets=8).first().mutual_information
+    assert got == pytest.approx(_brute_force_mi(x, y, 3), rel=1e-9, abs=1e-12)
+    few_buckets = stats.continuous_mutual_information(df, ["f"], k=3, buckets=1).first().mutual_information
+    assert few_buckets == pytest.approx(got, rel=1e-12)

@@ -101,3 +101,42 @@ def cross_all(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.crossJoin(F.broadcast(f))
     return out
+
+
+def with_value_buckets(
+    df: DataFrame, groups: Sequence[str], value: str, buckets: int, reference: DataFrame | None = None
+) -> DataFrame:
+    """Add _bucket, the value's range bucket within its group (0 .. buckets-1).
+
+    Bucket edges are approximate quantiles of ``reference`` (default ``df``), so every
+    bucket holds about the same number of reference rows; the edges of all groups form
+    a small frame that is broadcast.
+    """
+    if buckets <= 1:
+        return df.withColumn("_bucket", F.lit(0))
+    ref = reference if reference is not None else df
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = ref.groupBy(*groups).agg(F.percentile_approx(value, probs, 10000).alias("_edges"))
+    v = F.col(value)
+    return df.join(F.broadcast(edges), list(groups)).withColumn(
+        "_bucket", F.size(F.filter("_edges", lambda e: e <= v)).cast("int")
+    ).drop("_edges")
+
+
+def ordered_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+    """Exact 1-based position of each row within its group, in the given order, for a
+    frame that already has a _bucket column consistent with that order.
+
+    Rows are numbered within (group, bucket); bucket offsets come from a running sum
+    over per-bucket counts, a frame of at most groups x buckets rows. No task sorts a
+    whole group.
+    """
+    counts = df.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_bc"))
+    before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*groups, "_bucket", F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_off"))
+    within = Window.partitionBy(*groups, "_bucket").orderBy(*order)
+    return (
+        df.join(F.broadcast(offsets), [*groups, "_bucket"])
+        .withColumn(name, (F.col("_off") + F.row_number().over(within)).cast("long"))
+        .drop("_off")
+    )

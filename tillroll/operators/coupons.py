@@ -155,7 +155,7 @@ def success_tier(rate) -> "F.Column":
 def product_coupon_success(coupons: DataFrame, redemptions: DataFrame, min_types: int = 3) -> DataFrame:
     """Per product with at least min_types coupons, the share of its coupons redeemed."""
     redeemed = redemptions.select("coupon_upc").distinct().withColumn("_redeemed", F.lit(True))
-    flagged = join_dimension(coupons.distinct(), redeemed, "coupon_upc", "left")
+    flagged = join_dimension(coupons, redeemed, "coupon_upc", "left")
     is_red = F.col("_redeemed").isNotNull()
     per_product = flagged.groupBy("product_id").agg(
         F.count_distinct("coupon_upc").cast("long").alias("total_coupons"),

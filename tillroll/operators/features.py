@@ -320,11 +320,14 @@ def household_coupon_promotion_features(
         .distinct()
         .withColumn("_promoted", F.lit(1))
     )
-    flagged = lines.select("household_id", "product_id", "store_id", "week").join(
-        promoted_keys, ["product_id", "store_id", "week"], "left"
-    )
+    # Lines are first counted per (household, product, store, week), so the join with
+    # the promotion keys sees one row per distinct purchase key, not one per line.
+    keyed = lines.groupBy("household_id", "product_id", "store_id", "week").agg(F.count(F.lit(1)).alias("_k"))
+    flagged = keyed.join(promoted_keys, ["product_id", "store_id", "week"], "left")
     share = flagged.groupBy("household_id").agg(
-        (F.count(F.col("_promoted")) / F.count(F.lit(1))).alias("promoted_share")
+        (F.sum(F.when(F.col("_promoted").isNotNull(), F.col("_k")).otherwise(0)) / F.sum("_k")).alias(
+            "promoted_share"
+        )
     )
     return (
         share.join(red, "household_id", "left")

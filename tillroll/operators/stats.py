@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import half_even, pct, ratio
-from tillroll.functions.frames import long_features, quantile_aggs
+from tillroll.functions.frames import long_features, ordered_positions, quantile_aggs, with_value_buckets
 
 SPLITS = ("all", "train", "valid", "test")
 
@@ -272,51 +272,81 @@ def discrete_mutual_information(households: DataFrame, attributes: Sequence[str]
 
 
 def continuous_mutual_information(
-    labelled: DataFrame, features: Sequence[str], target: str = "churn", k: int = 3
+    labelled: DataFrame,
+    features: Sequence[str],
+    target: str = "churn",
+    k: int = 3,
+    buckets: int = 64,
+    persist=None,
 ) -> DataFrame:
     """Nearest-neighbour mutual information (Ross 2014) between each feature and the
     label, clipped at 0.
 
-    Values are scaled by their standard deviation and separated by a tiny jitter from
-    a hash of the household, so ties are broken reproducibly. In one dimension the
-    k-th same-class neighbour lies among the k previous and k next values of the
-    class; m counts points of any class strictly within that radius, from running
-    counts over the sorted values. Classes with one member are left out.
+    Values are separated by a tiny jitter from a hash of the household, so ties are
+    broken reproducibly. In one dimension the
+    k-th same-class neighbour is among the k previous and k next values of the class:
+    each value gets its exact position within its class (from value buckets and bucket
+    offsets), and the neighbours are found by an equi-join on position +- 1..k. m counts
+    points of any class strictly within the radius, the point itself included, from
+    running point counts over value buckets. Classes with one member are left out.
+    ``persist(df, name)`` writes the scaled points, their positions and radii and reads
+    them back, which keeps each step's plan short.
     """
+    keep = persist if persist is not None else (lambda df, name: df)
     long = long_features(labelled, ["household_id", target], features).filter(F.col("value").isNotNull())
+    # The estimate does not change when a feature is rescaled, so values stay as they
+    # are; only the tie-breaking jitter follows the feature's scale, rounded to a power
+    # of ten so that it does not depend on the summation order of the deviation.
     sd = long.groupBy("feature").agg(F.stddev_pop("value").alias("_sd"))
-    jitter = (F.xxhash64("household_id", "feature") % 1000003).cast("double") / F.lit(1000003.0) * F.lit(1e-9)
+    scale = F.coalesce(F.pow(F.lit(10.0), F.floor(F.log10(F.when(F.col("_sd") > 0, F.col("_sd"))))), F.lit(1.0))
+    fraction = (F.xxhash64("household_id", "feature") % 1000003).cast("double") / F.lit(1000003.0)
     scaled = long.join(F.broadcast(sd), "feature").select(
         "feature",
         "household_id",
         F.col(target).alias("_y"),
-        (F.coalesce(F.try_divide(F.col("value"), F.col("_sd")), F.col("value")) + jitter).alias("_x"),
-    )
-    class_w = Window.partitionBy("feature", "_y")
-    sized = scaled.withColumn("_ny", F.count(F.lit(1)).over(class_w)).filter(F.col("_ny") > 1)
-    sized = sized.withColumn("_k", F.least(F.lit(k), F.col("_ny") - 1))
-    ordered = Window.partitionBy("feature", "_y").orderBy("_x", "household_id")
-    near = [F.abs(F.col("_x") - F.lag("_x", i).over(ordered)) for i in range(1, k + 1)]
-    near += [F.abs(F.lead("_x", i).over(ordered) - F.col("_x")) for i in range(1, k + 1)]
-    with_r = sized.withColumn("_d", F.array_compact(F.array(*near))).withColumn(
-        "_r", F.element_at(F.array_sort("_d"), F.col("_k").cast("int"))
-    )
-    # m: points of the feature (any class) with |x - x_i| < r_i, point itself included.
+        (F.col("value") + fraction * F.lit(1e-9) * scale).alias("_x"),
+    )
+    sizes = scaled.groupBy("feature", "_y").agg(F.count(F.lit(1)).alias("_ny")).filter(F.col("_ny") > 1)
+    points = scaled.join(F.broadcast(sizes), ["feature", "_y"]).withColumn("_k", F.least(F.lit(k), F.col("_ny") - 1))
+    points = keep(points, "mi_points")
+    bucketed = with_value_buckets(points, ["feature", "_y"], "_x", buckets)
+    ranked = ordered_positions(bucketed, ["feature", "_y"], [F.col("_x"), F.col("household_id")], "_pos").drop("_bucket")
+    ranked = keep(ranked, "mi_positions")
+    offsets = ranked.sparkSession.range(1, k + 1).select(
+        F.explode(F.array(F.col("id"), -F.col("id"))).alias("_d")
+    )
+    probes = ranked.select("feature", "_y", "household_id", "_x", "_pos", "_k").crossJoin(F.broadcast(offsets))
+    other = ranked.select("feature", "_y", F.col("_pos").alias("_npos"), F.col("_x").alias("_nx"))
+    near = probes.join(
+        other, (probes.feature == other.feature) & (probes._y == other._y) & (probes._pos + probes._d == other._npos)
+    ).select(probes.feature, "household_id", "_k", F.abs(F.col("_nx") - F.col("_x")).alias("_dist"))
+    radius = near.groupBy("feature", "household_id", "_k").agg(F.sort_array(F.collect_list("_dist")).alias("_ds")).select(
+        "feature", "household_id", F.element_at("_ds", F.col("_k").cast("int")).alias("_r")
+    )
+    with_r = keep(ranked.join(radius, ["feature", "household_id"]), "mi_radii")
+    # Range counts: kind 0 is a point, 2 an upper bound (strict), 1 a lower bound (inclusive).
     events = with_r.select(
         "feature",
         F.inline(
             F.array(
                 F.struct((F.col("_x") - F.col("_r")).alias("_at"), F.lit(1).alias("_kind"), F.col("household_id").alias("_id")),
                 F.struct((F.col("_x") + F.col("_r")).alias("_at"), F.lit(2).alias("_kind"), F.col("household_id").alias("_id")),
-                F.struct(F.col("_x").alias("_at"), F.lit(0).alias("_kind"), F.col("household_id").alias("_id")),
             )
         ),
+    ).unionByName(points.select("feature", F.col("_x").alias("_at"), F.lit(0).alias("_kind"), F.col("household_id").alias("_id")))
+    kind_order = F.when(F.col("_kind") == 2, 0).when(F.col("_kind") == 0, 1).otherwise(2)
+    ev_buckets = with_value_buckets(
+        events, ["feature"], "_at", buckets, reference=points.select("feature", F.col("_x").alias("_at"))
+    )
+    point_counts = ev_buckets.filter(F.col("_kind") == 0).groupBy("feature", "_bucket").agg(F.count(F.lit(1)).alias("_bc"))
+    before = Window.partitionBy("feature").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    bucket_off = point_counts.select("feature", "_bucket", F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_off"))
+    running = Window.partitionBy("feature", "_bucket").orderBy("_at", kind_order, "_id").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    counted = ev_buckets.join(F.broadcast(bucket_off), ["feature", "_bucket"], "left").withColumn(
+        "_below", F.coalesce(F.col("_off"), F.lit(0)) + F.sum(F.when(F.col("_kind") == 0, 1).otherwise(0)).over(running)
     )
-    # Points count before an upper bound (strict) and up to a lower bound (inclusive).
-    order = Window.partitionBy("feature").orderBy(
-        "_at", F.when(F.col("_kind") == 2, 0).when(F.col("_kind") == 0, 1).otherwise(2), "_id"
-    ).rowsBetween(Window.unboundedPreceding, 0)
-    counted = events.withColumn("_below", F.sum(F.when(F.col("_kind") == 0, 1).otherwise(0)).over(order))
     bounds = counted.filter(F.col("_kind") != 0).groupBy("feature", "_id").agg(
         F.max(F.when(F.col("_kind") == 2, F.col("_below"))).alias("_hi"),
         F.max(F.when(F.col("_kind") == 1, F.col("_below"))).alias("_lo"),
@@ -325,14 +355,13 @@ def continuous_mutual_information(
         "feature", F.col("_id").alias("household_id"), F.greatest(F.col("_hi") - F.col("_lo"), F.lit(1)).alias("_m")
     )
     joined = with_r.join(m, ["feature", "household_id"])
-    n = Window.partitionBy("feature")
-    digamma = _digamma
-    terms = joined.select(
+    n = joined.groupBy("feature").agg(F.count(F.lit(1)).alias("_n"))
+    terms = joined.join(F.broadcast(n), "feature").select(
         "feature",
-        digamma(F.count(F.lit(1)).over(n)).alias("_psi_n"),
-        digamma(F.col("_k")).alias("_psi_k"),
-        digamma(F.col("_ny")).alias("_psi_ny"),
-        digamma(F.col("_m")).alias("_psi_m"),
+        _digamma(F.col("_n")).alias("_psi_n"),
+        _digamma(F.col("_k")).alias("_psi_k"),
+        _digamma(F.col("_ny")).alias("_psi_ny"),
+        _digamma(F.col("_m")).alias("_psi_m"),
     )
     mi = terms.groupBy("feature").agg(
         F.greatest(

@@ -351,14 +351,16 @@ def continuous_mutual_information(spark: SparkSession, root: str) -> DataFrame:
     lines = _lines(spark, root)
     frame = _with_trends(_train_features(lines), lines)
     cols = feat.SPEND_FEATURES + feat.LOG_SPEND_FEATURES + TREND_FEATURES
-    return stats.continuous_mutual_information(frame, cols, k=3)
+    ws = Workspace(spark, "continuous_mutual_information")
+    return stats.continuous_mutual_information(ws.save(frame, "households"), cols, k=3, persist=ws.save)
 
 
 def churn_trend_information(spark: SparkSession, root: str) -> DataFrame:
     """Spend and visit trends of labelled households ranked by mutual information."""
     lines = _lines(spark, root)
     frame = _with_trends(feat.churn_labels(lines), lines)
-    return stats.continuous_mutual_information(frame, TREND_FEATURES, k=3)
+    ws = Workspace(spark, "churn_trend_information")
+    return stats.continuous_mutual_information(ws.save(frame, "households"), TREND_FEATURES, k=3, persist=ws.save)
 
 
 def feature_histograms(spark: SparkSession, root: str) -> DataFrame:
