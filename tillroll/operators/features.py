@@ -360,3 +360,43 @@ def weekly_spend_moving_average(lines: DataFrame) -> DataFrame:
             "moving_avg_4w"
         ),
     )
+
+
+def household_category_drop(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Categories a household bought in the past window but not in the recent one.
+
+    Windows are those of spend_visit_trends: past = [end - 84 days, end - 56 days) and
+    recent = [end - 56 days, end - 28 days). One row per household with a line in either
+    window: distinct non-null categories in each window, the dropped ones, and their
+    share of the past categories (null when the past window has none).
+    """
+    end = data_end(lines)
+    ts, e = F.col(TS), F.col("_end")
+    in_recent = (ts >= e - F.expr("INTERVAL 56 DAYS")) & (ts < e - F.expr("INTERVAL 28 DAYS"))
+    in_past = (ts >= e - F.expr("INTERVAL 84 DAYS")) & (ts < e - F.expr("INTERVAL 56 DAYS"))
+    windowed = (
+        lines.select("household_id", "product_id", TS)
+        .crossJoin(one_row(end))
+        .filter(in_recent | in_past)
+        .select("household_id", "product_id", in_past.alias("_past"), in_recent.alias("_recent"))
+    )
+    households = windowed.select("household_id").distinct()
+    cats = with_product_attributes(windowed, products, ["product_category"]).filter(
+        F.col("product_category").isNotNull()
+    )
+    per_cat = cats.groupBy("household_id", "product_category").agg(
+        F.max(F.col("_past").cast("int")).alias("_p"), F.max(F.col("_recent").cast("int")).alias("_r")
+    )
+    per_household = per_cat.groupBy("household_id").agg(
+        F.count_if(F.col("_p") == 1).alias("_pc"),
+        F.count_if(F.col("_r") == 1).alias("_rc"),
+        F.count_if((F.col("_p") == 1) & (F.col("_r") == 0)).alias("_dc"),
+    )
+    zero = F.lit(0)
+    return households.join(per_household, "household_id", "left").select(
+        "household_id",
+        F.coalesce(F.col("_pc"), zero).cast("long").alias("past_categories"),
+        F.coalesce(F.col("_rc"), zero).cast("long").alias("recent_categories"),
+        F.coalesce(F.col("_dc"), zero).cast("long").alias("dropped_categories"),
+        ratio(F.col("_dc"), F.col("_pc")).alias("drop_share"),
+    )

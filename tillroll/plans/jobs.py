@@ -162,6 +162,11 @@ def household_coupon_promotion_features(spark: SparkSession, root: str) -> DataF
     )
 
 
+def household_category_drop(spark: SparkSession, root: str) -> DataFrame:
+    """Categories each household stopped buying between the two trend windows."""
+    return feat.household_category_drop(_lines(spark, root), _t(spark, root, "products"))
+
+
 def weekly_spend_moving_average(spark: SparkSession, root: str) -> DataFrame:
     """Weekly spend per household with its trailing four-week mean."""
     return feat.weekly_spend_moving_average(_lines(spark, root))
