@@ -1,14 +1,16 @@
 """A household feature table maintained by merging weekly batches of lines.
 
-Every merge writes a new version of the table:
+Every merge writes one new version folder ``versions/v<k>`` in a single job,
+partitioned by ``kind``:
 
-* ``keys/week=<w>``: the distinct (household, basket) pairs of week w's lines;
-* ``versions/v<k>/households``: the household table after the merge;
-* ``versions/v<k>/weeks``: the weeks it includes, written last as the commit mark.
+* ``kind=households``: the household table after the merge;
+* ``kind=keys``: the distinct (household, basket) pairs of the merged week;
+* ``kind=weeks``: every week the version includes.
 
-A merge starts from the latest committed version. A week already in it is skipped,
-so a batch merged twice counts once. Baskets are counted only when no committed week
-holds them yet, so the merge order does not change the result.
+The folder appears only when the job commits, so a version is either complete or
+absent. A merge starts from the latest version; a week already in it is skipped, so a
+batch merged twice counts once. A basket is counted only when no merged week holds it
+yet, so the merge order does not change the result.
 """
 
 from __future__ import annotations
@@ -20,10 +22,27 @@ from tillroll.functions.columns import cents, dollars
 from tillroll.plans.workspace import Workspace
 from tillroll.sources.tables import read_table
 
-_STATE_SCHEMA = "household_id BIGINT, _cents BIGINT, transaction_frequency BIGINT, baskets BIGINT, first_week BIGINT, last_week BIGINT"
-
-
-_KEYS_SCHEMA = "household_id BIGINT, basket_id BIGINT"
+_COLUMNS = [
+    ("household_id", "BIGINT"),
+    ("basket_id", "BIGINT"),
+    ("_cents", "BIGINT"),
+    ("transaction_frequency", "BIGINT"),
+    ("baskets", "BIGINT"),
+    ("first_week", "BIGINT"),
+    ("last_week", "BIGINT"),
+    ("week", "BIGINT"),
+    ("version", "INT"),
+]
+_SCHEMA = ", ".join(f"{n} {t}" for n, t in _COLUMNS)
+_STATE = ["household_id", "_cents", "transaction_frequency", "baskets", "first_week", "last_week"]
+
+
+def _rows(df: DataFrame, kind: str) -> DataFrame:
+    present = set(df.columns)
+    return df.select(
+        F.lit(kind).alias("kind"),
+        *[(F.col(n) if n in present else F.lit(None)).cast(t).alias(n) for n, t in _COLUMNS],
+    )
 
 
 class HouseholdFeatureStore:
@@ -35,64 +54,81 @@ class HouseholdFeatureStore:
         # The latest committed version, read from storage once so a store resumes.
         self._version, self._merged = self._committed()
 
+    def _read(self, version: int, kind: str) -> DataFrame:
+        return self.spark.read.schema(_SCHEMA).parquet(f"{self.path}/versions/v{version}/kind={kind}")
+
     def _committed(self) -> tuple[int, list[int]]:
         try:
-            weeks = self.spark.read.parquet(f"{self.path}/versions/*/weeks")
+            weeks = self.spark.read.schema(_SCHEMA).parquet(f"{self.path}/versions/*/kind=weeks")
+            row = weeks.agg(F.max("version").alias("v")).first()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return 0, []
             raise
-        row = weeks.agg(F.max("version").alias("v")).first()
         if row is None or row.v is None:
             return 0, []
         merged = [r.week for r in weeks.filter(F.col("version") == row.v).select("week").collect()]
         return int(row.v), sorted(merged)
 
-    def _state(self, version: int) -> DataFrame:
-        if version == 0:
-            return self.spark.createDataFrame([], _STATE_SCHEMA)
-        return self.spark.read.schema(_STATE_SCHEMA).parquet(f"{self.path}/versions/v{version}/households")
+    def _state(self) -> DataFrame:
+        if self._version == 0:
+            return self.spark.createDataFrame([], _SCHEMA).select(*_STATE)
+        return self._read(self._version, "households").select(*_STATE)
 
     def merge(self, week: int, batch: DataFrame) -> bool:
         """Merge one week's lines; returns False when the week was already merged."""
-        version, merged = self._version, self._merged
-        if week in merged:
+        if week in self._merged:
             return False
-        keys_path = f"{self.path}/keys/week={week}"
-        batch.select("household_id", "basket_id").distinct().write.mode("overwrite").parquet(keys_path)
-        keys = self.spark.read.schema(_KEYS_SCHEMA).parquet(keys_path)
-        if merged:
-            seen = self.spark.read.parquet(*[f"{self.path}/keys/week={w}" for w in merged])
-            keys = keys.join(seen.select("household_id", "basket_id"), ["household_id", "basket_id"], "left_anti")
-        new_baskets = keys.groupBy("household_id").agg(F.count(F.lit(1)).alias("_new"))
-        delta = batch.groupBy("household_id").agg(
-            F.sum(cents("sales_value")).alias("_dc"),
-            F.count(F.lit(1)).alias("_dl"),
-            F.min("week").alias("_dmin"),
-            F.max("week").alias("_dmax"),
-        ).join(new_baskets, "household_id", "left")
-        old = self._state(version)
-        merged_state = old.join(delta, "household_id", "full").select(
+        # One aggregate per (household, basket) of the batch carries every measure; a
+        # basket is new when no merged week holds it.
+        keys = batch.groupBy("household_id", "basket_id").agg(
+            F.sum(cents("sales_value")).alias("_bc"),
+            F.count(F.lit(1)).alias("_bl"),
+            F.min("week").alias("_bmin"),
+            F.max("week").alias("_bmax"),
+        )
+        flagged = keys.withColumn("_seen", F.lit(False))
+        if self._merged:
+            seen = self.spark.read.schema(_SCHEMA).parquet(
+                *[f"{self.path}/versions/v{v}/kind=keys" for v in range(1, self._version + 1)]
+            )
+            marks = seen.select("household_id", "basket_id").distinct().withColumn("_mark", F.lit(True))
+            flagged = keys.join(marks, ["household_id", "basket_id"], "left").withColumn(
+                "_seen", F.col("_mark").isNotNull()
+            )
+        delta = flagged.groupBy("household_id").agg(
+            F.sum("_bc").alias("_dc"),
+            F.sum("_bl").alias("_dl"),
+            F.min("_bmin").alias("_dmin"),
+            F.max("_bmax").alias("_dmax"),
+            F.count_if(~F.col("_seen")).alias("_new"),
+        )
+        zero = F.lit(0)
+        households = self._state().join(delta, "household_id", "full").select(
             "household_id",
-            (F.coalesce(F.col("_cents"), F.lit(0)) + F.coalesce(F.col("_dc"), F.lit(0))).cast("long").alias("_cents"),
-            (F.coalesce(F.col("transaction_frequency"), F.lit(0)) + F.coalesce(F.col("_dl"), F.lit(0)))
-            .cast("long")
-            .alias("transaction_frequency"),
-            (F.coalesce(F.col("baskets"), F.lit(0)) + F.coalesce(F.col("_new"), F.lit(0))).cast("long").alias("baskets"),
-            F.least("first_week", "_dmin").cast("long").alias("first_week"),
-            F.greatest("last_week", "_dmax").cast("long").alias("last_week"),
+            (F.coalesce(F.col("_cents"), zero) + F.coalesce(F.col("_dc"), zero)).alias("_cents"),
+            (F.coalesce(F.col("transaction_frequency"), zero) + F.coalesce(F.col("_dl"), zero)).alias(
+                "transaction_frequency"
+            ),
+            (F.coalesce(F.col("baskets"), zero) + F.coalesce(F.col("_new"), zero)).alias("baskets"),
+            F.least("first_week", "_dmin").alias("first_week"),
+            F.greatest("last_week", "_dmax").alias("last_week"),
+        )
+        nxt = self._version + 1
+        merged = sorted(self._merged + [week])
+        weeks = self.spark.createDataFrame([(w, nxt) for w in merged], "week BIGINT, version INT")
+        version = (
+            _rows(households, "households")
+            .unionByName(_rows(keys.select("household_id", "basket_id", F.lit(week).alias("week")), "keys"))
+            .unionByName(_rows(weeks, "weeks"))
         )
-        nxt = version + 1
-        merged_state.write.mode("overwrite").parquet(f"{self.path}/versions/v{nxt}/households")
-        self.spark.createDataFrame([(nxt, w) for w in merged + [week]], "version INT, week BIGINT").write.mode(
-            "overwrite"
-        ).parquet(f"{self.path}/versions/v{nxt}/weeks")
-        self._version, self._merged = nxt, sorted(merged + [week])
+        version.write.mode("overwrite").partitionBy("kind").parquet(f"{self.path}/versions/v{nxt}")
+        self._version, self._merged = nxt, merged
         return True
 
     def table(self) -> DataFrame:
         """The current household feature table."""
-        return self._state(self._version).select(
+        return self._state().select(
             "household_id",
             dollars("_cents").alias("total_spend"),
             "transaction_frequency",
