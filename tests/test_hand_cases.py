@@ -156,3 +156,17 @@ def test_continuous_information_matches_brute_force(spark):
     assert got == pytest.approx(_brute_force_mi(x, y, 3), rel=1e-9, abs=1e-12)
     few_buckets = stats.continuous_mutual_information(df, ["f"], k=3, buckets=1).first().mutual_information
     assert few_buckets == pytest.approx(got, rel=1e-12)
+
+
+def test_star_joins_keep_facts_and_fan_out_coupons(spark):
+    from tillroll.operators import enrich
+
+    lines = spark.createDataFrame([(1, 100, 2.0), (2, 999, 1.0)], "household_id BIGINT, product_id BIGINT, sales_value DOUBLE")
+    products = spark.createDataFrame([(100, "GROCERY")], "product_id BIGINT, department STRING")
+    demo = spark.createDataFrame([(1, "25-34")], "household_id BIGINT, age STRING")
+    out = {r.household_id: r for r in enrich.enriched_transactions(lines, products, demo).collect()}
+    assert out[1].department == "GROCERY" and out[1].age == "25-34"
+    assert out[2].department is None and out[2].age is None
+    cp = spark.createDataFrame([(1, 100, 1), (1, 101, 1), (1, 100, 1)], "coupon_upc BIGINT, product_id BIGINT, campaign_id BIGINT")
+    red = spark.createDataFrame([(1, 1, 1)], "household_id BIGINT, coupon_upc BIGINT, campaign_id BIGINT")
+    assert enrich.enriched_redemptions(red, cp, products, demo).count() == 2
