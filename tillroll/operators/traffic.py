@@ -240,7 +240,7 @@ def basket_profile_by_time(trips: DataFrame) -> DataFrame:
         .agg(
             F.grouping_id().alias("_gid"),
             F.count(F.lit(1)).cast("long").alias("trips"),
-            F.avg("trip_value").alias("mean_value"),
+            (F.sum(cents("trip_value")) / F.count(F.lit(1)) / F.lit(100.0)).alias("mean_value"),
             median("trip_value").alias("median_value"),
             F.avg("total_items").alias("mean_items"),
             median("total_items").alias("median_items"),

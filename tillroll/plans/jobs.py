@@ -393,7 +393,8 @@ def lowess_curves(spark: SparkSession, root: str) -> DataFrame:
 
 def logistic_curves(spark: SparkSession, root: str) -> DataFrame:
     """One-feature logistic fits of churn per log spend feature."""
-    return model.logistic_curves(spark, _train_features(_lines(spark, root)), feat.LOG_SPEND_FEATURES)
+    train = Workspace(spark, "logistic_curves").save(_train_features(_lines(spark, root)), "train_features")
+    return model.logistic_curves(spark, train, feat.LOG_SPEND_FEATURES)
 
 
 # ---------------------------------------------------------------- churn model
