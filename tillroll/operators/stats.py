@@ -444,9 +444,11 @@ def density_curves(labelled: DataFrame, features: Sequence[str], points: int = 2
         start.alias("_start"),
         stop.alias("_stop"),
     ).withColumn("x", F.col("_start") + (F.col("point") - 1) * (F.col("_stop") - F.col("_start")) / F.lit(float(points - 1)))
-    pairs = grid.join(long, ["feature", "churn"])
+    # Equal values contribute equally, so each distinct value enters once with its count.
+    distinct_values = long.groupBy("feature", "churn", "value").agg(F.count(F.lit(1)).alias("_w"))
+    pairs = grid.join(distinct_values, ["feature", "churn"])
     z = (F.col("x") - F.col("value")) / F.col("bandwidth")
-    phi = F.exp(-0.5 * z * z) / F.lit((2 * 3.141592653589793) ** 0.5)
+    phi = F.col("_w") * F.exp(-0.5 * z * z) / F.lit((2 * 3.141592653589793) ** 0.5)
     return pairs.groupBy("feature", "churn", "point", "x", "bandwidth", "_n").agg(F.sum(phi).alias("_s")).select(
         "feature",
         F.col("churn").cast("int"),
