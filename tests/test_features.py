@@ -91,3 +91,31 @@ def test_log_features_null_at_minus_one(spark):
     df = spark.createDataFrame([(1, -1.0), (2, 0.0)], "household_id long, x double")
     got = {r.household_id: r.log_x for r in feat.log_features(df, ["x"]).collect()}
     assert got[1] is None and got[2] == 0.0
+
+
+def test_trip_gaps_use_calendar_days(spark, hand):
+    from tillroll.operators import traffic
+
+    gaps = traffic.trip_gaps(traffic.shopping_trips(hand)).collect()
+    got = sorted((r.household_id, r.days_since_last_trip) for r in gaps)
+    assert got == [(1, 28), (1, 56), (5, 13), (5, 31)]
+
+
+def test_same_day_trips_have_zero_gaps(spark):
+    from tillroll.operators import traffic
+
+    rows = [
+        (7, 3, 1.0, "2017-05-01 23:50"),
+        (7, 3, 1.0, "2017-05-02 00:10"),
+        (7, 1, 1.0, "2017-05-02 09:00"),
+        (7, 2, 1.0, "2017-05-02 18:00"),
+        (7, 4, 1.0, "2017-05-05 08:00"),
+    ]
+    gaps = traffic.trip_gaps(traffic.shopping_trips(lines_of(spark, rows))).collect()
+    got = sorted((str(r.trip_date), r.basket_id, r.days_since_last_trip) for r in gaps)
+    assert got == [
+        ("2017-05-02", 1, 1),
+        ("2017-05-02", 2, 0),
+        ("2017-05-02", 3, 0),
+        ("2017-05-05", 4, 3),
+    ]

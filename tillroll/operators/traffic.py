@@ -53,17 +53,22 @@ def hourly_trips(lines: DataFrame, with_measures: bool = False) -> DataFrame:
 
 
 def trip_gaps(trips: DataFrame) -> DataFrame:
-    """Calendar days since the household's previous trip, for every trip but the first."""
-    w = Window.partitionBy("household_id").orderBy("trip_date", "basket_id")
-    return (
-        trips.select(
-            "household_id",
-            "basket_id",
-            "trip_date",
-            F.datediff(F.col("trip_date"), F.lag("trip_date").over(w)).cast("int").alias("days_since_last_trip"),
-        )
-        .filter(F.col("days_since_last_trip").isNotNull())
-    )
+    """Calendar days since the household's previous trip, for every trip but the first.
+
+    Trips are ordered by date, then basket. Only the first trip of a date can have a
+    gap above 0 (to the household's previous trip date); later trips of the same date
+    have gap 0. So the ordered window runs over each household's distinct trip dates,
+    at most one row per day, however many trips a household makes.
+    """
+    days = trips.groupBy("household_id", "trip_date").agg(F.min("basket_id").alias("_first_basket"))
+    by_date = Window.partitionBy("household_id").orderBy("trip_date")
+    days = days.withColumn("_previous_date", F.lag("trip_date").over(by_date))
+    joined = trips.select("household_id", "basket_id", "trip_date").join(days, ["household_id", "trip_date"])
+    first_of_day = F.col("basket_id") == F.col("_first_basket")
+    gap = F.when(first_of_day, F.datediff(F.col("trip_date"), F.col("_previous_date"))).otherwise(F.lit(0))
+    return joined.select(
+        "household_id", "basket_id", "trip_date", gap.cast("int").alias("days_since_last_trip")
+    ).filter(F.col("days_since_last_trip").isNotNull())
 
 
 def gap_statistics(gaps: DataFrame) -> DataFrame:
