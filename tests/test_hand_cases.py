@@ -170,3 +170,26 @@ def test_star_joins_keep_facts_and_fan_out_coupons(spark):
     cp = spark.createDataFrame([(1, 100, 1), (1, 101, 1), (1, 100, 1)], "coupon_upc BIGINT, product_id BIGINT, campaign_id BIGINT")
     red = spark.createDataFrame([(1, 1, 1)], "household_id BIGINT, coupon_upc BIGINT, campaign_id BIGINT")
     assert enrich.enriched_redemptions(red, cp, products, demo).count() == 2
+
+
+def test_exact_percentiles_match_spark_percentile(spark):
+    from tillroll.functions.frames import exact_percentiles
+
+    rng = np.random.default_rng(5)
+    rows = [(int(g), float(v)) for g, v in zip(rng.integers(0, 3, 2000), np.round(rng.gamma(2.0, 3.0, 2000), 2))]
+    rows += [(3, 1.0), (4, 2.0), (4, 2.0), (4, 7.0), (0, None)]
+    df = spark.createDataFrame(rows, "g INT, v DOUBLE")
+    probs = [0.25, 0.5, 0.75, 0.9]
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", probs, buckets=16, group_limit=10).collect()}
+    want = {
+        r.g: r
+        for r in df.groupBy("g").agg(*[F.percentile("v", p).alias(f"_q{i}") for i, p in enumerate(probs)]).collect()
+    }
+    assert set(got) == set(want)
+    for g in want:
+        for i in range(len(probs)):
+            assert got[g][f"_q{i}"] == pytest.approx(want[g][f"_q{i}"], rel=1e-12, abs=1e-12)
+    overall = exact_percentiles(df, [], "v", [0.5], group_limit=10).first()._q0
+    small_path = {r.g: r._q1 for r in exact_percentiles(df, ["g"], "v", probs).collect()}
+    assert small_path == {g: r._q1 for g, r in want.items()}
+    assert overall == pytest.approx(df.agg(F.percentile("v", 0.5)).first()[0])

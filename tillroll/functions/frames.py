@@ -40,21 +40,6 @@ def top_within(
     return ranked.filter(F.col(name) <= k)
 
 
-def quantile_aggs(c: str, prefix: str = "") -> list[Column]:
-    """n, mean, sample sd, min, linear p25/p50/p75 and max of a column."""
-    col = F.col(c)
-    return [
-        F.count(col).alias(f"{prefix}n"),
-        F.avg(col).alias(f"{prefix}mean"),
-        F.stddev_samp(col).alias(f"{prefix}sd"),
-        F.min(col).cast("double").alias(f"{prefix}min"),
-        F.percentile(col, 0.25).alias(f"{prefix}p25"),
-        F.percentile(col, 0.5).alias(f"{prefix}p50"),
-        F.percentile(col, 0.75).alias(f"{prefix}p75"),
-        F.max(col).cast("double").alias(f"{prefix}max"),
-    ]
-
-
 def long_features(df: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Unpivot feature columns to (keys..., feature, value DOUBLE) rows."""
     cast = df.select(*keys, *[F.col(f).cast("double").alias(f) for f in features])
@@ -140,3 +125,56 @@ def ordered_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Colu
         .withColumn(name, (F.col("_off") + F.row_number().over(within)).cast("long"))
         .drop("_off")
     )
+
+
+# Largest group (in values) whose percentiles are taken with Spark's exact
+# ``percentile`` aggregate, which keeps a group's distinct values in one hash map.
+PERCENTILE_GROUP_LIMIT = 1_000_000
+
+
+def exact_percentiles(
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    probs: Sequence[float],
+    buckets: int = 256,
+    group_limit: int = PERCENTILE_GROUP_LIMIT,
+) -> DataFrame:
+    """Linear-interpolation percentiles of ``value`` per group, one column ``_q<i>`` per
+    probability. Null values are left out; a group with no values has no row.
+
+    The group sizes are counted first. When no group exceeds ``group_limit`` values,
+    Spark's exact ``percentile`` aggregate is used. Otherwise no group's values are
+    held in one task: each value gets its exact position within its group (value
+    buckets and bucket offsets), and only the two order statistics around
+    (n - 1) p + 1 are picked by a join with a small frame of wanted positions.
+    """
+    keys = list(groups) or ["_all"]
+    data = df.select(*[F.col(g) for g in groups], F.col(value).cast("double").alias("_v"))
+    if not groups:
+        data = data.withColumn("_all", F.lit(0))
+    data = data.filter(F.col("_v").isNotNull())
+    counts = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    largest = counts.agg(F.max("_n")).first()[0]
+    if largest is None or largest <= group_limit:
+        small = data.groupBy(*keys).agg(*[F.percentile("_v", float(p)).alias(f"_q{i}") for i, p in enumerate(probs)])
+        return small.drop("_all") if not groups else small
+    ranked = ordered_positions(with_value_buckets(data, keys, "_v", buckets), keys, [F.col("_v")], "_pos")
+    spark = df.sparkSession
+    wanted = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "_i INT, _p DOUBLE")
+    rank = (F.col("_n") - 1) * F.col("_p") + 1
+    targets = counts.crossJoin(F.broadcast(wanted)).select(
+        *keys, "_i", F.floor(rank).cast("long").alias("_lo"), F.ceil(rank).cast("long").alias("_hi"),
+        (rank - F.floor(rank)).alias("_frac"),
+    )
+    needed = targets.select(*keys, F.col("_lo").alias("_pos")).union(targets.select(*keys, F.col("_hi").alias("_pos"))).distinct()
+    picked = ranked.join(F.broadcast(needed), [*keys, "_pos"]).select(*keys, "_pos", "_v")
+    lo = picked.select(*keys, F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
+    hi = picked.select(*keys, F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
+    values = targets.join(lo, [*keys, "_lo"]).join(hi, [*keys, "_hi"]).select(
+        *keys, "_i", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("_q")
+    )
+    wide = values.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"_q{i}") for i in range(len(probs))]
+    )
+    return wide.drop("_all") if not groups else wide

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import age_segment, cents, dollars, income_segment, is_merchandise, kids_segment, pct
-from tillroll.functions.frames import join_dimension, top_within
+from tillroll.functions.frames import exact_percentiles, join_dimension, top_within
 
 SEGMENT_COLUMNS = {"income": "income_segment", "age": "age_segment", "kids": "kids_segment"}
 
@@ -121,12 +121,16 @@ def segment_spending(totals: DataFrame) -> DataFrame:
     """Mean and median household sales and quantity per income and kids segment."""
     per_household = _household_totals(totals)
     long = _long_segments(per_household, ["income", "kids"]).filter(F.col("segment") != "Unknown")
-    return long.groupBy("dimension", "segment").agg(
+    main = long.groupBy("dimension", "segment").agg(
         F.count(F.lit(1)).cast("long").alias("households"),
         (F.sum("_c") / F.count(F.lit(1)) / F.lit(100.0)).alias("mean_sales"),
-        (F.percentile("_c", 0.5) / F.lit(100.0)).alias("median_sales"),
         F.avg("_q").alias("mean_quantity"),
-        F.percentile("_q", 0.5).alias("median_quantity"),
+    )
+    keys = ["dimension", "segment"]
+    sales = exact_percentiles(long, keys, "_c", [0.5]).select(*keys, (F.col("_q0") / 100.0).alias("median_sales"))
+    quantity = exact_percentiles(long, keys, "_q", [0.5]).withColumnRenamed("_q0", "median_quantity")
+    return main.join(sales, keys, "left").join(quantity, keys, "left").select(
+        *keys, "households", "mean_sales", "median_sales", "mean_quantity", "median_quantity"
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import half_even, pct, ratio
-from tillroll.functions.frames import long_features, ordered_positions, quantile_aggs, with_value_buckets
+from tillroll.functions.frames import exact_percentiles, long_features, ordered_positions, with_value_buckets
 
 SPLITS = ("all", "train", "valid", "test")
 
@@ -156,11 +156,14 @@ def product_features_by_churn(spark: SparkSession, labelled: DataFrame, top: int
             F.lit(None).cast("double").alias("median_avg_discount"),
         )
     )
-    med = labelled.groupBy("churn").agg(
-        F.count(F.lit(1)).cast("long").alias("households"),
-        F.percentile("department_diversity", 0.5).alias("median_department_diversity"),
-        F.percentile("avg_discount_per_trip", 0.5).alias("median_avg_discount"),
+    per_class = labelled.groupBy("churn").agg(F.count(F.lit(1)).cast("long").alias("households"))
+    diversity = exact_percentiles(labelled, ["churn"], "department_diversity", [0.5]).withColumnRenamed(
+        "_q0", "median_department_diversity"
     )
+    discount = exact_percentiles(labelled, ["churn"], "avg_discount_per_trip", [0.5]).withColumnRenamed(
+        "_q0", "median_avg_discount"
+    )
+    med = per_class.join(diversity, "churn", "left").join(discount, "churn", "left")
     med_rows = med.select(
         F.lit("median").alias("kind"),
         F.lit(None).cast("string").alias("dominant_category"),
@@ -204,11 +207,18 @@ def compare_by_churn(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
         aggs += [
             F.count(x).alias(f"_n{cls}"),
             F.avg(x).alias(f"_mean{cls}"),
-            F.percentile(x, 0.5).alias(f"_median{cls}"),
             F.var_samp(x).alias(f"_var{cls}"),
-            (F.percentile(x, 0.75) - F.percentile(x, 0.25)).alias(f"_iqr{cls}"),
         ]
     per = long.groupBy("feature").agg(*aggs)
+    quartiles = exact_percentiles(long, ["feature", "churn"], "value", [0.25, 0.5, 0.75])
+    for cls in (0, 1):
+        per = per.join(
+            quartiles.filter(F.col("churn") == cls).select(
+                "feature", F.col("_q1").alias(f"_median{cls}"), (F.col("_q2") - F.col("_q0")).alias(f"_iqr{cls}")
+            ),
+            "feature",
+            "left",
+        )
     n0, n1 = F.col("_n0"), F.col("_n1")
     dof = (n0 + n1 - 2).cast("double")
     pooled = ((n0 - 1) * F.col("_var0") + (n1 - 1) * F.col("_var1")) / dof
@@ -241,13 +251,34 @@ def compare_by_churn(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def describe_by_group(frame: DataFrame, features: Sequence[str], group: str = "churn") -> DataFrame:
-    """n, mean, sd, min, quartiles and max of each feature, overall and per group value."""
+    """n, mean, sd, min, quartiles and max of each feature, overall and per group value.
+
+    Quartiles come from ``exact_percentiles``, so no group of households is held in one
+    task."""
     long = long_features(frame, [group], features)
     tagged = long.select(
         "feature", "value", F.explode(F.array(F.lit("all"), F.col(group).cast("string"))).alias("grp")
     ).filter(F.col("grp").isNotNull())
-    return tagged.groupBy("feature", "grp").agg(*quantile_aggs("value")).select(
-        "feature", "grp", F.col("n").cast("long"), "mean", "sd", "min", "p25", "p50", "p75", "max"
+    v = F.col("value")
+    main = tagged.groupBy("feature", "grp").agg(
+        F.count(v).cast("long").alias("n"),
+        F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("sd"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+    )
+    q = exact_percentiles(tagged, ["feature", "grp"], "value", [0.25, 0.5, 0.75])
+    return main.join(q, ["feature", "grp"], "left").select(
+        "feature",
+        "grp",
+        "n",
+        "mean",
+        "sd",
+        "min",
+        F.col("_q0").alias("p25"),
+        F.col("_q1").alias("p50"),
+        F.col("_q2").alias("p75"),
+        "max",
     )
 
 
@@ -462,12 +493,11 @@ def density_curves(labelled: DataFrame, features: Sequence[str], points: int = 2
 def box_stats(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers (furthest values within 1.5 IQR) and outliers per class."""
     long = long_features(labelled, ["churn"], features).filter(F.col("value").isNotNull())
-    q = long.groupBy("feature", "churn").agg(
-        F.count(F.lit(1)).cast("long").alias("n"),
-        F.percentile("value", 0.25).alias("q1"),
-        F.percentile("value", 0.5).alias("median"),
-        F.percentile("value", 0.75).alias("q3"),
-    ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    counts = long.groupBy("feature", "churn").agg(F.count(F.lit(1)).cast("long").alias("n"))
+    quartiles = exact_percentiles(long, ["feature", "churn"], "value", [0.25, 0.5, 0.75]).select(
+        "feature", "churn", F.col("_q0").alias("q1"), F.col("_q1").alias("median"), F.col("_q2").alias("q3")
+    )
+    q = counts.join(quartiles, ["feature", "churn"]).withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
     v = F.col("value")

@@ -301,12 +301,14 @@ def product_features_by_churn(spark: SparkSession, root: str) -> DataFrame:
     """Train households by dominant category and class; class medians of product features."""
     lines = _lines(spark, root)
     product = feat.household_product_features(lines, _t(spark, root, "products"))
-    return stats.product_features_by_churn(spark, _labelled_train(lines).join(product, "household_id"))
+    labelled = _labelled_train(lines).join(product, "household_id")
+    return stats.product_features_by_churn(spark, Workspace(spark, "product_features_by_churn").save(labelled, "households"))
 
 
 def compare_features_by_churn(spark: SparkSession, root: str) -> DataFrame:
     """Class statistics and pooled t-test of the log spend features."""
-    return stats.compare_by_churn(_train_features(_lines(spark, root)), feat.LOG_SPEND_FEATURES)
+    train = Workspace(spark, "compare_features_by_churn").save(_train_features(_lines(spark, root)), "households")
+    return stats.compare_by_churn(train, feat.LOG_SPEND_FEATURES)
 
 
 HOUSEHOLD_FEATURES = [
@@ -328,6 +330,7 @@ def household_feature_describe(spark: SparkSession, root: str) -> DataFrame:
         .join(feat.household_product_features(lines, _t(spark, root, "products")), "household_id")
         .join(feat.campaign_targeting(_t(spark, root, "campaigns"), lines), "household_id")
     )
+    frame = Workspace(spark, "household_feature_describe").save(frame, "households")
     return stats.describe_by_group(frame, HOUSEHOLD_FEATURES, "churn")
 
 
@@ -380,7 +383,8 @@ def density_curves(spark: SparkSession, root: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Quartiles, whiskers and outliers of the log spend features per churn class."""
-    return stats.box_stats(_train_features(_lines(spark, root)), feat.LOG_SPEND_FEATURES)
+    train = Workspace(spark, "box_stats").save(_train_features(_lines(spark, root)), "households")
+    return stats.box_stats(train, feat.LOG_SPEND_FEATURES)
 
 
 def lowess_curves(spark: SparkSession, root: str) -> DataFrame:
@@ -494,7 +498,8 @@ def basket_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def household_summary(spark: SparkSession, root: str) -> DataFrame:
     """Mean, median and maximum trips and spend per household."""
-    return sales.household_summary(_lines(spark, root))
+    per_household = sales.household_trips_and_spend(_lines(spark, root))
+    return sales.household_summary(Workspace(spark, "household_summary").save(per_household, "households"))
 
 
 def sales_series(spark: SparkSession, root: str) -> DataFrame:
