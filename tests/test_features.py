@@ -3,7 +3,6 @@
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tillroll.operators import features as feat
@@ -23,6 +22,7 @@ def lines_of(spark, rows):
     return spark.createDataFrame(full, LINE_SCHEMA)
 
 
+# Made-up lines for the test: five households whose days, trends and gaps are worked by hand.
 HAND_LINES = [
     (1, 10, 10.00, "2017-10-08 12:00"),
     (1, 11, 5.00, "2017-11-05 12:00"),
@@ -104,6 +104,7 @@ def test_trip_gaps_use_calendar_days(spark, hand):
 def test_same_day_trips_have_zero_gaps(spark):
     from tillroll.operators import traffic
 
+    # Made-up trips for the test: a basket crossing midnight and two more baskets that day.
     rows = [
         (7, 3, 1.0, "2017-05-01 23:50"),
         (7, 3, 1.0, "2017-05-02 00:10"),

@@ -29,6 +29,7 @@ def test_association_rules_prune_items_not_pairs(spark):
 
 @pytest.fixture
 def coupon_tables(spark):
+    # Made-up coupons and redemptions for the test.
     cp = spark.createDataFrame(
         [(1, 100, 1), (1, 101, 1), (2, 100, 1), (3, 100, 2)], "coupon_upc BIGINT, product_id BIGINT, campaign_id BIGINT"
     )
@@ -52,6 +53,7 @@ def test_coupon_measures(coupon_tables):
 
 
 def test_model_evaluation(spark):
+    # Made-up labels and scores for the test.
     scores = spark.createDataFrame(
         [(1, 0, 0.10), (2, 0, 0.40), (3, 1, 0.23), (4, 1, 0.80)], "household_id BIGINT, churn INT, score DOUBLE"
     )
@@ -161,6 +163,7 @@ def test_continuous_information_matches_brute_force(spark):
 def test_star_joins_keep_facts_and_fan_out_coupons(spark):
     from tillroll.operators import enrich
 
+    # Made-up facts and dimensions for the test; product 999 has no catalogue row.
     lines = spark.createDataFrame([(1, 100, 2.0), (2, 999, 1.0)], "household_id BIGINT, product_id BIGINT, sales_value DOUBLE")
     products = spark.createDataFrame([(100, "GROCERY")], "product_id BIGINT, department STRING")
     demo = spark.createDataFrame([(1, "25-34")], "household_id BIGINT, age STRING")
