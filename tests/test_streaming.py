@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir
 from tillroll.operators import features as feat
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import SCHEMAS, read_table
 from tillroll.streaming import activity, hourly
 from tillroll.streaming.upsert import HouseholdFeatureStore
 
@@ -54,11 +54,48 @@ def test_hourly_traffic_counts_late_lines(spark):
     hourly.run_hourly_traffic(spark, root, f"{work}/state", f"{work}/ck")
     add(0)
     hourly.run_hourly_traffic(spark, root, f"{work}/state", f"{work}/ck")
-    got = spark.read.parquet(f"{work}/state/hourly")
+    got = hourly.read_hourly_traffic(spark, f"{work}/state")
     expected = hourly.hourly_table(hourly.hour_partials(lines))
     assert_same_rows(got, expected.toPandas())
 
 
+def test_hourly_traffic_rewrites_touched_days_only(spark):
+    from datetime import datetime as dt
+
+    def line(hh, store, basket, value, ts):
+        return (hh, store, basket, 1, 1, value, 0.0, 0.0, 0.0, 1, ts)
+
+    # Made-up lines for the test: two days in the first batch; the second batch brings
+    # a late line for an hour of the first day, a new day and a line with no timestamp.
+    first = [
+        line(1, 10, 100, 2.50, dt(2017, 5, 1, 9, 15)),
+        line(1, 10, 100, 1.25, dt(2017, 5, 1, 9, 40)),
+        line(2, 10, 101, 4.00, dt(2017, 5, 1, 9, 55)),
+        line(2, 11, 102, 3.00, dt(2017, 5, 2, 18, 5)),
+    ]
+    second = [
+        line(3, 10, 100, 0.75, dt(2017, 5, 1, 9, 59)),
+        line(3, 10, 103, 5.00, dt(2017, 5, 1, 9, 1)),
+        line(4, 12, 104, 6.10, dt(2017, 5, 3, 7, 30)),
+        line(4, 12, 105, 1.00, None),
+    ]
+    schema = SCHEMAS["transaction_lines"]
+    root = tempfile.mkdtemp(prefix="tillroll-stream-src-")
+    work = tempfile.mkdtemp(prefix="tillroll-stream-work-")
+    target = f"{root}/transaction_lines.parquet"
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(target)
+    hourly.run_hourly_traffic(spark, root, f"{work}/state", f"{work}/ck")
+    untouched = spark.read.parquet(f"{work}/state/hourly/day=2017-05-02").inputFiles()
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(target)
+    hourly.run_hourly_traffic(spark, root, f"{work}/state", f"{work}/ck")
+    assert spark.read.parquet(f"{work}/state/hourly/day=2017-05-02").inputFiles() == untouched
+    got = hourly.read_hourly_traffic(spark, f"{work}/state")
+    expected = hourly.hourly_table(hourly.hour_partials(spark.createDataFrame(first + second, schema)))
+    # Three (store, hour) rows: a line without a timestamp has no clock hour.
+    assert got.count() == 3
+    assert_same_rows(got, expected.toPandas())
+
+
 def test_weekly_merge_is_idempotent_and_order_free(spark):
     lines = read_table(spark, data_dir("sf0.001"), "transaction_lines")
     weeks = [1, 2, 3, 4]

@@ -1,9 +1,11 @@
 """Lines, baskets and sales per store and clock hour from the stream of lines.
 
 Each micro-batch is reduced to one row per (store, hour window, basket) and written
-under its batch id, so a late line adds a row to its own hour whatever batch it
-arrives in, and nothing is dropped for lateness. The hourly table is recomputed from
-the partial rows after each batch; replayed batches overwrite their own folder.
+under its batch id and calendar day, so a late line adds a row to its own hour
+whatever batch it arrives in, and nothing is dropped for lateness. After each batch
+only the days that batch touched are recomputed from the partial rows of those days
+and overwritten in the day-partitioned hourly table, so a batch costs what its days
+hold, not the whole history. Replayed batches overwrite their own folder.
 """
 
 from __future__ import annotations
@@ -15,6 +17,9 @@ from tillroll.functions.columns import cents, dollars
 from tillroll.plans.workspace import Workspace
 from tillroll.streaming.source import read_line_stream
 
+_PARTIALS_SCHEMA = "store_id BIGINT, hour_start TIMESTAMP_NTZ, basket_id BIGINT, _lines BIGINT, _cents BIGINT, batch BIGINT, day DATE"
+_HOURLY_SCHEMA = "store_id BIGINT, hour_start TIMESTAMP_NTZ, lines BIGINT, baskets BIGINT, sales DOUBLE, day DATE"
+
 
 def hour_partials(batch: DataFrame) -> DataFrame:
     """Per (store, clock hour, basket): lines and cents of one batch."""
@@ -43,10 +48,22 @@ def run_hourly_traffic(
     """Process every line file available under source_root, then stop; resumable."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        hour_partials(batch).write.mode("overwrite").parquet(f"{state_path}/partials/batch={batch_id}")
-        hourly_table(spark.read.parquet(f"{state_path}/partials")).write.mode("overwrite").parquet(
-            f"{state_path}/hourly"
-        )
+        batch_path = f"{state_path}/partials/batch={batch_id}"
+        hour_partials(batch).withColumn("day", F.to_date("hour_start")).write.partitionBy("day").mode(
+            "overwrite"
+        ).parquet(batch_path)
+        # The calendar days this batch touched: at most the days its lines span.
+        days = [r.day for r in spark.read.parquet(batch_path).select("day").distinct().collect()]
+        if not days:
+            return
+        known = [d for d in days if d is not None]
+        touched = F.col("day").isin(known) if known else F.lit(False)
+        if len(known) < len(days):
+            touched = touched | F.col("day").isNull()
+        partials = spark.read.schema(_PARTIALS_SCHEMA).parquet(f"{state_path}/partials").filter(touched)
+        hourly_table(partials).withColumn("day", F.to_date("hour_start")).write.partitionBy("day").option(
+            "partitionOverwriteMode", "dynamic"
+        ).mode("overwrite").parquet(f"{state_path}/hourly")
 
     query = (
         read_line_stream(spark, source_root, max_files_per_trigger)
@@ -58,8 +75,13 @@ def run_hourly_traffic(
     query.awaitTermination()
 
 
+def read_hourly_traffic(spark: SparkSession, state_path: str) -> DataFrame:
+    """The hourly table kept under state_path, without its day partition column."""
+    return spark.read.schema(_HOURLY_SCHEMA).parquet(f"{state_path}/hourly").drop("day")
+
+
 def streaming_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Hourly store traffic after streaming every line under root."""
     ws = Workspace(spark, "streaming_hourly_traffic")
     run_hourly_traffic(spark, root, ws.table_path("state"), ws.table_path("checkpoint"))
-    return spark.read.parquet(ws.table_path("state/hourly"))
+    return read_hourly_traffic(spark, ws.table_path("state"))
