@@ -183,7 +183,7 @@ def test_exact_percentiles_match_spark_percentile(spark):
     rows += [(3, 1.0), (4, 2.0), (4, 2.0), (4, 7.0), (0, None)]
     df = spark.createDataFrame(rows, "g INT, v DOUBLE")
     probs = [0.25, 0.5, 0.75, 0.9]
-    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", probs, buckets=16, group_limit=10).collect()}
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", probs, buckets=16).collect()}
     want = {
         r.g: r
         for r in df.groupBy("g").agg(*[F.percentile("v", p).alias(f"_q{i}") for i, p in enumerate(probs)]).collect()
@@ -192,7 +192,59 @@ def test_exact_percentiles_match_spark_percentile(spark):
     for g in want:
         for i in range(len(probs)):
             assert got[g][f"_q{i}"] == pytest.approx(want[g][f"_q{i}"], rel=1e-12, abs=1e-12)
-    overall = exact_percentiles(df, [], "v", [0.5], group_limit=10).first()._q0
+    overall = exact_percentiles(df, [], "v", [0.5]).first()._q0
     small_path = {r.g: r._q1 for r in exact_percentiles(df, ["g"], "v", probs).collect()}
     assert small_path == {g: r._q1 for g, r in want.items()}
     assert overall == pytest.approx(df.agg(F.percentile("v", 0.5)).first()[0])
+
+
+def test_percentiles_with_one_value_in_most_rows(spark):
+    from tillroll.functions.frames import exact_percentiles
+
+    rows = [(i % 2, 3.0 if i % 5 < 3 else float(i)) for i in range(1000)]
+    df = spark.createDataFrame(rows, "g INT, v DOUBLE")
+    probs = [0.0, 0.1, 0.5, 0.61, 0.999, 1.0]
+    got = {r.g: list(r)[1:] for r in exact_percentiles(df, ["g"], "v", probs).collect()}
+    for g in (0, 1):
+        assert np.allclose(got[g], np.percentile([v for k, v in rows if k == g], [100 * p for p in probs]))
+
+
+def test_class_of_one_household_has_no_t_test(spark):
+    from tillroll.operators.stats import compare_by_churn
+
+    several = spark.createDataFrame([(0, 1.0), (0, 2.0), (0, 4.0), (1, 3.0)], "churn INT, f DOUBLE")
+    row = compare_by_churn(several, ["f"]).first()
+    assert row.t_statistic is None and row.p_value is None and row.mean1 == 3.0 and row.median0 == 2.0
+    assert compare_by_churn(several.filter("churn = 0"), ["f"]).first().p_value is None
+
+
+def direct_lowess(x, y, at, frac=2 / 3, passes=3):
+    """Robust local fit by its definition, with residuals at every point of the data."""
+    robust = np.ones(len(x))
+
+    def fit(x0):
+        d = np.abs(x - x0)
+        h = np.sort(d)[int(np.ceil(frac * len(x))) - 1]
+        w = robust * (np.clip(1 - (d / h) ** 3, 0, None) ** 3 if h > 0 else d == 0)
+        mx, my = np.average(x, weights=w), np.average(y, weights=w)
+        vx = np.average(x * x, weights=w) - mx * mx
+        return my + (np.average(x * y, weights=w) - mx * my) / vx * (x0 - mx) if vx > 1e-12 else my
+
+    for _ in range(passes):
+        residual = y - np.array([fit(v) for v in x])
+        robust = np.clip(1 - (residual / (6 * np.median(np.abs(residual)))) ** 2, 0, None) ** 2
+    return np.array([fit(v) for v in at])
+
+
+def test_lowess_matches_a_direct_fit_on_long_tails(spark):
+    from tillroll.operators.stats import lowess_curves
+
+    rng = np.random.default_rng(3)
+    x = np.concatenate([np.zeros(90), rng.standard_normal(150), rng.standard_normal(10) * 40])
+    y = (rng.random(250) < 0.3 + 0.3 * (x < -0.5)).astype(int)
+    df = spark.createDataFrame([(int(b), float(a)) for a, b in zip(x, y)], "churn INT, f DOUBLE")
+    # Residuals are interpolated between points; as many points as rows leave no gap.
+    curve = lowess_curves(df, ["f"], points=250).orderBy("point").collect()
+    assert np.abs(np.array([r.fitted for r in curve]) - direct_lowess(x, y, [r.x for r in curve])).max() < 0.01
+    constant = lowess_curves(df.filter("churn = 0"), ["f"]).collect()
+    assert all(abs(r.fitted) < 1e-9 for r in constant)

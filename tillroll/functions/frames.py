@@ -127,54 +127,43 @@ def ordered_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Colu
     )
 
 
-# Largest group (in values) whose percentiles are taken with Spark's exact
-# ``percentile`` aggregate, which keeps a group's distinct values in one hash map.
-PERCENTILE_GROUP_LIMIT = 1_000_000
-
-
 def exact_percentiles(
-    df: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    probs: Sequence[float],
-    buckets: int = 256,
-    group_limit: int = PERCENTILE_GROUP_LIMIT,
+    df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float], buckets: int = 64
 ) -> DataFrame:
     """Linear-interpolation percentiles of ``value`` per group, one column ``_q<i>`` per
     probability. Null values are left out; a group with no values has no row.
 
-    The group sizes are counted first. When no group exceeds ``group_limit`` values,
-    Spark's exact ``percentile`` aggregate is used. Otherwise no group's values are
-    held in one task: each value gets its exact position within its group (value
-    buckets and bucket offsets), and only the two order statistics around
-    (n - 1) p + 1 are picked by a join with a small frame of wanted positions.
+    Equal values are counted first, so a task orders distinct values only, however many
+    rows share one. The distinct values of a group are cut into buckets; running totals
+    of the counts within buckets, and over them, give the positions of each value, and
+    the two order statistics around (n - 1) p + 1 are picked by their positions.
     """
     keys = list(groups) or ["_all"]
     data = df.select(*[F.col(g) for g in groups], F.col(value).cast("double").alias("_v"))
     if not groups:
         data = data.withColumn("_all", F.lit(0))
-    data = data.filter(F.col("_v").isNotNull())
-    counts = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    largest = counts.agg(F.max("_n")).first()[0]
-    if largest is None or largest <= group_limit:
-        small = data.groupBy(*keys).agg(*[F.percentile("_v", float(p)).alias(f"_q{i}") for i, p in enumerate(probs)])
-        return small.drop("_all") if not groups else small
-    ranked = ordered_positions(with_value_buckets(data, keys, "_v", buckets), keys, [F.col("_v")], "_pos")
-    spark = df.sparkSession
-    wanted = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "_i INT, _p DOUBLE")
-    rank = (F.col("_n") - 1) * F.col("_p") + 1
-    targets = counts.crossJoin(F.broadcast(wanted)).select(
-        *keys, "_i", F.floor(rank).cast("long").alias("_lo"), F.ceil(rank).cast("long").alias("_hi"),
-        (rank - F.floor(rank)).alias("_frac"),
-    )
-    needed = targets.select(*keys, F.col("_lo").alias("_pos")).union(targets.select(*keys, F.col("_hi").alias("_pos"))).distinct()
-    picked = ranked.join(F.broadcast(needed), [*keys, "_pos"]).select(*keys, "_pos", "_v")
-    lo = picked.select(*keys, F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(*keys, F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
-    values = targets.join(lo, [*keys, "_lo"]).join(hi, [*keys, "_hi"]).select(
-        *keys, "_i", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("_q")
-    )
-    wide = values.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"_q{i}") for i in range(len(probs))]
+    counts = data.filter(F.col("_v").isNotNull()).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranged = with_value_buckets(counts, keys, "_v", buckets)
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy(*keys, "_bucket")
+        .agg(F.sum("_c").alias("_bc"))
+        .select(*keys, "_bucket", F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_off"), F.sum("_bc").over(group).alias("_n"))
     )
-    return wide.drop("_all") if not groups else wide
+    within = Window.partitionBy(*keys, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    placed = ranged.withColumn("_to", F.sum("_c").over(within)).join(F.broadcast(offsets), [*keys, "_bucket"])
+    last = F.col("_off") + F.col("_to")
+    picks = []
+    for i, p in enumerate(probs):
+        rank = (F.col("_n") - 1) * F.lit(float(p)) + 1
+        for name, place in (("lo", F.floor(rank)), ("hi", F.ceil(rank))):
+            here = (place > last - F.col("_c")) & (place <= last)
+            picks.append(F.max(F.when(here, F.col("_v"))).alias(f"_{name}{i}"))
+    found = placed.groupBy(*keys).agg(F.max("_n").alias("_n"), *picks)
+    quantiles = []
+    for i, p in enumerate(probs):
+        rank = (F.col("_n") - 1) * F.lit(float(p)) + 1
+        low, high = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        quantiles.append((low + (rank - F.floor(rank)) * (high - low)).alias(f"_q{i}"))
+    return found.select(*groups, *quantiles)

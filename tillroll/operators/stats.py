@@ -221,8 +221,10 @@ def compare_by_churn(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
         )
     n0, n1 = F.col("_n0"), F.col("_n1")
     dof = (n0 + n1 - 2).cast("double")
-    pooled = ((n0 - 1) * F.col("_var0") + (n1 - 1) * F.col("_var1")) / dof
-    t = (F.col("_mean0") - F.col("_mean1")) / F.sqrt(pooled * (F.lit(1.0) / n0 + F.lit(1.0) / n1))
+    # Null, and so no p-value, when a class has fewer than two households.
+    pooled = F.try_divide((n0 - 1) * F.col("_var0") + (n1 - 1) * F.col("_var1"), dof)
+    shares = F.try_divide(F.lit(1.0), n0) + F.try_divide(F.lit(1.0), n1)
+    t = F.try_divide(F.col("_mean0") - F.col("_mean1"), F.sqrt(pooled * shares))
     raw = per.select(
         "feature",
         F.col("_mean0").alias("mean0"),
@@ -236,7 +238,13 @@ def compare_by_churn(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
         F.col("_iqr1").alias("iqr1"),
         t.alias("t_statistic"),
         dof.alias("_dof"),
-    ).withColumn("p_value", _t_test_p(F.col("t_statistic"), F.col("_dof")))
+    ).withColumn(
+        "p_value",
+        F.when(
+            F.col("t_statistic").isNotNull(),
+            _t_test_p(F.coalesce("t_statistic", F.lit(0.0)), F.greatest("_dof", F.lit(1.0))),
+        ),
+    )
     stat_cols = ["mean0", "mean1", "mean_difference", "median0", "median1", "sd0", "sd1", "iqr0", "iqr1", "t_statistic", "p_value"]
     rounded = raw.select("feature", *[half_even(F.col(c), 4).alias(c) for c in stat_cols])
     return rounded.select(
@@ -520,7 +528,7 @@ def lowess_curves(
     iterations: int = 3,
     persist=None,
 ) -> DataFrame:
-    """Robust locally weighted linear fit of target on each feature, on a fixed grid.
+    """Robust locally weighted linear fit of target on each feature, on a grid of quantiles.
 
     At each grid point the bandwidth is the frac-quantile of distances to the data,
     weights are tricube, and each of the robustness passes reweights the data by the
@@ -531,17 +539,23 @@ def lowess_curves(
     long = long_features(labelled, [target], features).filter(F.col("value").isNotNull()).select(
         "feature", F.col("value").alias("_x"), F.col(target).cast("double").alias("_y")
     )
-    rng = long.groupBy("feature").agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
-    grid = rng.select(
-        "feature", "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")
-    ).withColumn("x", F.col("_lo") + (F.col("point") - 1) * (F.col("_hi") - F.col("_lo")) / F.lit(float(points - 1)))
+    # Points at quantiles, so that a long tail does not take them from where the data lie.
+    probs = [i / (points - 1) for i in range(points)]
+    grid = (
+        long.groupBy("feature")
+        .agg(F.percentile_approx("_x", probs, 10000).alias("_at"))
+        .select("feature", F.posexplode("_at").alias("point", "x"))
+        .withColumn("point", F.col("point") + 1)
+    )
     pairs = F.broadcast(grid.select("feature", "point", "x")).join(long, "feature")
     dist = F.abs(F.col("_x") - F.col("x"))
     bw = pairs.groupBy("feature", "point").agg(F.percentile_approx(dist, frac, 10000).alias("_h"))
     base = pairs.join(F.broadcast(bw), ["feature", "point"]).withColumn(
-        "_w", F.pow(F.greatest(F.lit(0.0), 1 - F.pow(F.try_divide(dist, F.col("_h")), 3)), 3)
+        "_w",
+        F.when(F.col("_h") > 0, F.pow(F.greatest(F.lit(0.0), 1 - F.pow(F.try_divide(dist, F.col("_h")), 3)), 3))
+        .when(dist == 0, 1.0)
+        .otherwise(0.0),
     )
-    base = base.withColumn("_w", F.coalesce(F.col("_w"), F.when(dist == 0, 1.0).otherwise(0.0)))
     base = base.select("feature", "point", "x", "_x", "_y", "_w")
     if persist is not None:
         base = persist(base, "lowess_base")
@@ -566,16 +580,11 @@ def lowess_curves(
         if step == iterations:
             break
         curve = fit.groupBy("feature").agg(F.array_sort(F.collect_list(F.struct("point", "x", "fitted"))).alias("_c"))
-        with_fit = long.join(F.broadcast(curve.join(rng, "feature")), "feature")
-        pos = F.least(
-            F.greatest(
-                F.floor((F.col("_x") - F.col("_lo")) * F.try_divide(F.lit(float(points - 1)), F.col("_hi") - F.col("_lo"))) + 1,
-                F.lit(1),
-            ),
-            F.lit(points - 1),
-        ).cast("int")
-        left = F.element_at("_c", F.coalesce(pos, F.lit(1)))
-        right = F.element_at("_c", F.coalesce(pos, F.lit(1)) + 1)
+        with_fit = long.join(F.broadcast(curve), "feature")
+        reached = F.size(F.filter("_c", lambda p: p["x"] <= F.col("_x")))
+        pos = F.least(F.greatest(reached, F.lit(1)), F.lit(points - 1))
+        left = F.element_at("_c", pos)
+        right = F.element_at("_c", pos + 1)
         t = F.coalesce(F.try_divide(F.col("_x") - left["x"], right["x"] - left["x"]), F.lit(0.0))
         at_x = left["fitted"] + t * (F.coalesce(right["fitted"], left["fitted"]) - left["fitted"])
         resid = with_fit.select("feature", "_x", "_y", (F.col("_y") - at_x).alias("_res"))
@@ -583,7 +592,7 @@ def lowess_curves(
         u = F.try_divide(F.col("_res"), 6 * F.col("_s"))
         robust_weights = (
             resid.join(F.broadcast(scale), "feature")
-            .select("feature", "_x", "_y", F.coalesce(F.pow(F.greatest(F.lit(0.0), 1 - u * u), 2), F.lit(1.0)).alias("_rw"))
+            .select("feature", "_x", "_y", F.when(F.col("_s") > 1e-12, F.pow(F.greatest(F.lit(0.0), 1 - u * u), 2)).otherwise(1.0).alias("_rw"))
             .groupBy("feature", "_x", "_y")
             .agg(F.avg("_rw").alias("_rw"))
         )

@@ -390,8 +390,8 @@ def box_stats(spark: SparkSession, root: str) -> DataFrame:
 def lowess_curves(spark: SparkSession, root: str) -> DataFrame:
     """Robust local fits of churn on each household feature of train households."""
     lines = _lines(spark, root)
-    frame = _with_trends(_train_features(lines), lines)
     ws = Workspace(spark, "lowess_curves")
+    frame = ws.save(_with_trends(_train_features(lines), lines), "features")
     return stats.lowess_curves(frame, feat.LOG_SPEND_FEATURES + TREND_FEATURES, persist=ws.save)
 
 

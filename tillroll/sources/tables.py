@@ -125,7 +125,7 @@ def _compatible(stored: T.DataType, declared: T.DataType) -> bool:
     return stored == declared
 
 
-def _conform(column: str, stored: T.DataType, declared: T.DataType) -> Column:
+def conform(column: str, stored: T.DataType, declared: T.DataType) -> Column:
     c = F.col(column)
     if stored != declared:
         c = c.cast(declared)
@@ -155,7 +155,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     ]
     if bad:
         raise SchemaMismatchError(f"{name}: incompatible column type(s) {', '.join(bad)}")
-    return raw.select(*[_conform(f.name, stored[f.name], f.dataType) for f in declared.fields])
+    return raw.select(*[conform(f.name, stored[f.name], f.dataType) for f in declared.fields])
 
 
 def load_tables(

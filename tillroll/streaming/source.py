@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.tables import SCHEMAS
+from tillroll.sources.tables import SCHEMAS, conform
 
 
 def stream_path(root: str, name: str) -> str:
@@ -14,8 +14,10 @@ def stream_path(root: str, name: str) -> str:
 
 
 def read_line_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """transaction_lines as a stream of new files, in arrival order."""
-    reader = spark.readStream.schema(SCHEMAS["transaction_lines"])
+    """transaction_lines as a stream of new files, in arrival order; NaN becomes null."""
+    declared = SCHEMAS["transaction_lines"]
+    reader = spark.readStream.schema(declared)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_path(root, "transaction_lines"))
+    lines = reader.parquet(stream_path(root, "transaction_lines"))
+    return lines.select(*[conform(f.name, f.dataType, f.dataType) for f in declared.fields])
