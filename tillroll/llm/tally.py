@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 #: Column that holds the chunk of a text, and the text bytes a chunk holds on average.
 CHUNK = "_chunk_of_texts"
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 #: Text bytes whose distinct hashes one bucket counts on average.
 BUCKET_BYTES = 12 << 20
 

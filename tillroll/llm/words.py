@@ -17,7 +17,7 @@ SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 #: Bytes hashed at a time, so that 8-byte values per byte stay small.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 BYTE_BASE = 0x9E3779B97F4A7C15
 WINDOW_BASE = 0xD6E8FEB86659FD93
@@ -41,7 +41,7 @@ def _byte_values(lower: bool) -> np.ndarray:
 BYTE_VALUES = {lower: _byte_values(lower) for lower in (False, True)}
 
 
-@lru_cache(maxsize=8)
+@lru_cache(maxsize=6)
 def _powers(base: int, size: int) -> np.ndarray:
     steps = np.full(size, base, dtype=np.uint64)
     steps[0] = 1
