@@ -127,22 +127,16 @@ def ordered_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Colu
     )
 
 
-def exact_percentiles(
-    df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float], buckets: int = 64
-) -> DataFrame:
-    """Linear-interpolation percentiles of ``value`` per group, one column ``_q<i>`` per
-    probability. Null values are left out; a group with no values has no row.
+def value_positions(df: DataFrame, keys: Sequence[str], value: str, buckets: int = 64) -> DataFrame:
+    """Per group and distinct non-null value ``_v``: its rows ``_c``, the position ``_last``
+    of the last of them in ascending order, and the rows ``_n`` of the group.
 
     Equal values are counted first, so a task orders distinct values only, however many
     rows share one. The distinct values of a group are cut into buckets; running totals
-    of the counts within buckets, and over them, give the positions of each value, and
-    the two order statistics around (n - 1) p + 1 are picked by their positions.
+    of the counts within buckets, and over them, give the positions.
     """
-    keys = list(groups) or ["_all"]
-    data = df.select(*[F.col(g) for g in groups], F.col(value).cast("double").alias("_v"))
-    if not groups:
-        data = data.withColumn("_all", F.lit(0))
-    counts = data.filter(F.col("_v").isNotNull()).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    data = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    counts = data.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     ranged = with_value_buckets(counts, keys, "_v", buckets)
     group = Window.partitionBy(*keys)
     before = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -153,7 +147,21 @@ def exact_percentiles(
     )
     within = Window.partitionBy(*keys, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     placed = ranged.withColumn("_to", F.sum("_c").over(within)).join(F.broadcast(offsets), [*keys, "_bucket"])
-    last = F.col("_off") + F.col("_to")
+    return placed.select(*keys, "_v", "_c", (F.col("_off") + F.col("_to")).alias("_last"), "_n")
+
+
+def exact_percentiles(
+    df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float], buckets: int = 64
+) -> DataFrame:
+    """Linear-interpolation percentiles of ``value`` per group, one column ``_q<i>`` per
+    probability. Null values are left out; a group with no values has no row.
+
+    The two order statistics around (n - 1) p + 1 are picked by their positions
+    (``value_positions``).
+    """
+    keys = list(groups) or ["_all"]
+    placed = value_positions(df if groups else df.withColumn("_all", F.lit(0)), keys, value, buckets)
+    last = F.col("_last")
     picks = []
     for i, p in enumerate(probs):
         rank = (F.col("_n") - 1) * F.lit(float(p)) + 1

@@ -7,7 +7,7 @@ larger partial aggregate, not a single oversized task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import cents, dollars, ratio, whole_days
@@ -21,6 +21,12 @@ def data_end(lines: DataFrame) -> DataFrame:
     return lines.agg(F.max(TS).alias("_end"))
 
 
+def end_time(lines: DataFrame) -> Column:
+    """The latest transaction_timestamp as a literal, so that filters on it reach the scan."""
+    end = lines.agg(F.max(TS).cast("string")).first()[0]
+    return F.lit(end).cast("timestamp_ntz")
+
+
 def churn_labels(lines: DataFrame, threshold_days: int = 21) -> DataFrame:
     """Last purchase, whole days since it up to the end of the data, and the churn flag."""
     last = lines.groupBy("household_id").agg(F.max(TS).alias("last_purchase"))
@@ -214,12 +220,11 @@ def spend_visit_trends(lines: DataFrame) -> DataFrame:
     recent = [end - 56 days, end - 28 days) and past = [end - 84 days, end - 56 days).
     A trend is 0 when either window is empty for the household or the past is 0.
     """
-    end = data_end(lines)
     ts = F.col(TS)
-    e = F.col("_end")
+    e = end_time(lines)
     in_recent = (ts >= e - F.expr("INTERVAL 56 DAYS")) & (ts < e - F.expr("INTERVAL 28 DAYS"))
     in_past = (ts >= e - F.expr("INTERVAL 84 DAYS")) & (ts < e - F.expr("INTERVAL 56 DAYS"))
-    windowed = lines.crossJoin(one_row(end)).filter(in_recent | in_past)
+    windowed = lines.filter(in_recent | in_past)
     agg = windowed.groupBy("household_id").agg(
         F.sum(F.when(in_recent, cents("sales_value")).otherwise(0)).alias("_rc"),
         F.sum(F.when(in_past, cents("sales_value")).otherwise(0)).alias("_pc"),
@@ -370,13 +375,11 @@ def household_category_drop(lines: DataFrame, products: DataFrame) -> DataFrame:
     window: distinct non-null categories in each window, the dropped ones, and their
     share of the past categories (null when the past window has none).
     """
-    end = data_end(lines)
-    ts, e = F.col(TS), F.col("_end")
+    ts, e = F.col(TS), end_time(lines)
     in_recent = (ts >= e - F.expr("INTERVAL 56 DAYS")) & (ts < e - F.expr("INTERVAL 28 DAYS"))
     in_past = (ts >= e - F.expr("INTERVAL 84 DAYS")) & (ts < e - F.expr("INTERVAL 56 DAYS"))
     windowed = (
         lines.select("household_id", "product_id", TS)
-        .crossJoin(one_row(end))
         .filter(in_recent | in_past)
         .select("household_id", "product_id", in_past.alias("_past"), in_recent.alias("_recent"))
     )

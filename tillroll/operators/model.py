@@ -3,7 +3,7 @@
 Fitting uses ``pyspark.ml`` logistic regression without penalty, so each solver
 iteration is one distributed aggregation over the training households. AUC and
 ROC points need running totals over scores in order; they are computed by
-bucketing scores by value, taking per-bucket totals (a small frame), and adding
+bucketing distinct scores, taking per-bucket totals (a small frame), and adding
 bucket offsets to running sums within each bucket, so no step sorts all rows in
 one task.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ratio
+from tillroll.functions.frames import with_value_buckets
 
 
 def fit_logistic(train: DataFrame, features: Sequence[str], label: str = "churn") -> PipelineModel:
@@ -66,24 +67,28 @@ def score(model: PipelineModel, df: DataFrame, threshold: float = 0.23, label: s
     )
 
 
-def score_counts(scores: DataFrame, buckets: int = 4096) -> DataFrame:
-    """Per distinct score: positives, negatives, and the positives and negatives with a
-    strictly higher score. Scores are probabilities in [0, 1]."""
+def score_counts(scores: DataFrame, buckets: int = 256, weight: str | None = None) -> DataFrame:
+    """Per distinct score: its place from the highest down, the rows of positives and of
+    negatives, and those with a strictly higher score. With a weight column of whole
+    numbers, its sums take the place of row counts.
+
+    Scores are cut into ranges of about equally many distinct scores, however close they
+    lie. Places and sums within a range are added to the totals of the ranges above it.
+    """
+    each = F.lit(1) if weight is None else F.col(weight)
     per_score = scores.groupBy("score").agg(
-        F.count_if(F.col("churn") == 1).alias("_pos"), F.count_if(F.col("churn") == 0).alias("_neg")
-    )
-    bucket = F.least(F.floor(F.col("score") * buckets), F.lit(buckets - 1)).cast("int")
-    keyed = per_score.withColumn("_b", bucket)
-    totals = keyed.groupBy("_b").agg(F.sum("_pos").alias("_bp"), F.sum("_neg").alias("_bn"))
-    higher = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_b",
-        F.coalesce(F.sum("_bp").over(higher), F.lit(0)).alias("_op"),
-        F.coalesce(F.sum("_bn").over(higher), F.lit(0)).alias("_on"),
+        F.sum(F.when(F.col("churn") == 1, each).otherwise(0)).alias("_pos"),
+        F.sum(F.when(F.col("churn") == 0, each).otherwise(0)).alias("_neg"),
     )
-    within = Window.partitionBy("_b").orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    return keyed.join(F.broadcast(offsets), "_b").select(
+    keyed = with_value_buckets(per_score.withColumn("_all", F.lit(0)), ["_all"], "score", buckets)
+    totals = keyed.groupBy("_bucket").agg(F.sum("_pos").alias("_bp"), F.sum("_neg").alias("_bn"), F.count(F.lit(1)).alias("_bc"))
+    higher = Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_bucket", *[F.coalesce(F.sum(c).over(higher), F.lit(0)).alias(o) for c, o in (("_bp", "_op"), ("_bn", "_on"), ("_bc", "_oc"))])
+    down = Window.partitionBy("_bucket").orderBy(F.col("score").desc())
+    within = down.rowsBetween(Window.unboundedPreceding, -1)
+    return keyed.join(F.broadcast(offsets), "_bucket").select(
         "score",
+        (F.col("_oc") + F.row_number().over(down)).alias("_place"),
         "_pos",
         "_neg",
         (F.col("_op") + F.coalesce(F.sum("_pos").over(within), F.lit(0))).alias("_pos_above"),
@@ -98,29 +103,31 @@ def auc_frame(counts: DataFrame) -> DataFrame:
     return (
         counts.crossJoin(F.broadcast(totals))
         .agg(
-            F.sum(F.col("_pos") * (below_neg + F.col("_neg") * 0.5)).alias("_s"),
+            F.sum(F.col("_pos").cast("double") * (below_neg + F.col("_neg") * 0.5)).alias("_s"),
             F.first("_pos_total").alias("_p"),
             F.first("_neg_total").alias("_n"),
         )
-        .select(ratio(F.col("_s"), F.col("_p") * F.col("_n")).alias("auc"))
+        .select(ratio(F.col("_s"), F.col("_p").cast("double") * F.col("_n")).alias("auc"))
     )
 
 
-def roc_curve(scores: DataFrame) -> DataFrame:
-    """One ROC point per distinct score (descending) after a first (0, 0) point."""
-    counts = score_counts(scores)
+def roc_curve(scores: DataFrame, weight: str | None = None) -> DataFrame:
+    """One ROC point per distinct score (descending) after a first (0, 0) point.
+
+    With a weight column of whole numbers, rates are shares of weight, and null for a
+    class without weight.
+    """
+    counts = score_counts(scores, weight=weight)
     totals = counts.agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
     points = counts.crossJoin(F.broadcast(totals)).select(
+        (F.col("_place") + 1).cast("int").alias("point_order"),
         "score",
         ratio(F.col("_pos_above") + F.col("_pos"), F.col("_P")).alias("tpr"),
         ratio(F.col("_neg_above") + F.col("_neg"), F.col("_N")).alias("fpr"),
     )
-    origin = totals.select(F.lit(None).cast("double").alias("score"), F.lit(0.0).alias("tpr"), F.lit(0.0).alias("fpr"))
-    curve = origin.unionByName(points)
-    order = F.row_number().over(Window.orderBy(F.col("score").desc_nulls_first()))
-    return curve.crossJoin(F.broadcast(auc_frame(counts))).select(
-        order.cast("int").alias("point_order"), "score", "tpr", "fpr", "auc"
-    )
+    start = [F.lit(0.0) if weight is None else ratio(F.lit(0), F.col(total)) for total in ("_P", "_N")]
+    origin = totals.select(F.lit(1).alias("point_order"), F.lit(None).cast("double").alias("score"), start[0].alias("tpr"), start[1].alias("fpr"))
+    return origin.unionByName(points).crossJoin(F.broadcast(auc_frame(counts)))
 
 
 def classification_summary(scores: DataFrame, n_train: int) -> DataFrame:

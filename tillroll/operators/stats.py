@@ -599,3 +599,31 @@ def lowess_curves(
         if persist is not None:
             robust_weights = persist(robust_weights, f"lowess_weights_{step}")
     return fit.select("feature", F.col("point").cast("int"), "x", "fitted")
+
+
+#: Distance from an edge within which a value counts as on it.
+EDGE = 1e-9
+
+
+def value_histogram(values: DataFrame, value: str, bins: int, low: float | None = None, high: float | None = None) -> DataFrame:
+    """Counts of a column in equally wide bins from low to high, by default its extremes.
+
+    A bin holds its lower edge, the last one both. Null values, and those outside given
+    edges, are left out. If all values are equal, every edge is that value and the first
+    bin holds all. Without values there are no rows.
+    """
+    v = F.col(value).cast("double")
+    counts = values.select(v.alias("_v")).filter(F.col("_v").isNotNull()).groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
+    if low is not None and high is not None:
+        counts = counts.filter(F.col("_v").between(low, high))
+    least, most, total = counts.agg(F.min("_v"), F.max("_v"), F.sum("_c")).first()
+    low, high = (least if low is None else low), (most if high is None else high)
+    width = ((high - low) / bins) if total else 0.0
+    at = F.floor((F.col("_v") - F.lit(low) + EDGE) / width) + 1 if width else F.lit(1)
+    held = counts.groupBy(F.least(at, F.lit(bins)).cast("int").alias("bin")).agg(F.sum("_c").alias("_n"))
+    grid = values.sparkSession.range(1, bins + 1 if total else 1).select(F.col("id").cast("int").alias("bin"))
+    n = F.coalesce("_n", F.lit(0)).cast("long")
+    edge = lambda i: (F.lit(low) + i * F.lit(width)).cast("double")
+    return grid.join(held, "bin", "left").select(
+        "bin", edge(F.col("bin") - 1).alias("lower"), edge(F.col("bin")).alias("upper"), n.alias("values_in_bin"), (n / F.lit(total)).alias("share")
+    )

@@ -16,9 +16,10 @@ from tillroll.functions.columns import (
     COLLAPSED_INCOME_LEVELS,
     HOUSEHOLD_SIZE_LEVELS,
     KIDS_COUNT_LEVELS,
+    cents,
     collapse_income,
 )
-from tillroll.operators import baskets, coupons, features as feat, marketing, model, quality, sales, segments, stats, traffic
+from tillroll.operators import baskets, coupons, enrich, features as feat, loyalty, marketing, model, quality, sales, segments, stats, traffic
 from tillroll.plans.workspace import Workspace
 from tillroll.sources.tables import load_tables, read_table, table_overview
 
@@ -451,6 +452,38 @@ def roc_curve(spark: SparkSession, root: str) -> DataFrame:
     return model.roc_curve(scores)
 
 
+def spend_weighted_roc(spark: SparkSession, root: str) -> DataFrame:
+    """ROC points of the churn model on validation households weighted by their spend."""
+    ws = Workspace(spark, "spend_weighted_roc")
+    scores, _ = _valid_scores(spark, root, ws)
+    spend = ws.load("features").select("household_id", F.greatest(cents("total_spend"), F.lit(0)).alias("weight"))
+    return model.roc_curve(ws.save(scores.join(spend, "household_id"), "weighted_scores"), "weight")
+
+
+def households_about_to_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Active households with their chance of buying nothing in the coming three weeks,
+    learned from who did so in the last three; the fitted model is saved."""
+    ws = Workspace(spark, "households_about_to_churn")
+    lines = _lines(spark, root)
+    end = feat.end_time(lines)
+    then = end - F.expr("INTERVAL 21 DAYS")
+    later = lines.filter(F.col(feat.TS) > then).select("household_id").distinct().withColumn("_later", F.lit(True))
+    known = loyalty.activity_features(lines, then).join(later, "household_id", "left")
+    train = ws.save(known.withColumn("churn", F.col("_later").isNull().cast("int")).drop("_later"), "train")
+    fitted = model.fit_logistic(train, loyalty.ACTIVITY_FEATURES)
+    fitted.write().overwrite().save(ws.table_path("model"))
+    now = ws.save(loyalty.activity_features(lines, end), "active")
+    scores = model.score(fitted, now.withColumn("churn", F.lit(0)), 0.23)
+    return now.join(scores, "household_id").select(
+        "household_id",
+        "days_since_last_purchase",
+        "recent_trips",
+        "visit_trend",
+        F.col("score").alias("churn_probability"),
+        (F.col("predicted") == 1).alias("send_offer"),
+    )
+
+
 def churn_study(spark: SparkSession, root: str) -> DataFrame:
     """Label, split, build features, fit on train and report validation metrics.
 
@@ -971,3 +1004,66 @@ def dataset_summary_report(spark: SparkSession, root: str) -> DataFrame:
     for part in (tx, coverage, camp, cov, red, recip, promo, promoted, spend):
         out = out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- loyalty, seasons and joined tables
+
+
+def household_trailing_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Trips of every household in the last 4, 8 and 12 weeks of the data."""
+    return loyalty.trailing_frequency(_lines(spark, root))
+
+
+def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Households scored from 1 to 5 on recency, trips and spend."""
+    lines = _lines(spark, root)
+    spend = feat.household_spend_features(lines).withColumnRenamed("baskets", "trips")
+    households = feat.churn_labels(lines).join(spend, "household_id")
+    return loyalty.rfm_scores(Workspace(spark, "rfm_scores").save(households, "households"))
+
+
+def brand_switching(spark: SparkSession, root: str) -> DataFrame:
+    """Moves between national and private brands per category."""
+    return loyalty.brand_switching(_merch(spark, root))
+
+
+def seasonal_sales_index(spark: SparkSession, root: str) -> DataFrame:
+    """Sales of each category per month against its average over the data."""
+    return sales.seasonal_sales_index(_lines(spark, root), _merch(spark, root))
+
+
+def enriched_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Lines with product and household attributes, for those that have both.
+
+    Campaign targets with descriptions and demographics, and redemptions with every coupon
+    row of their code, products and demographics, are written beside them.
+    """
+    ws = Workspace(spark, "enriched_transactions")
+    products, households = _t(spark, root, "products"), _t(spark, root, "demographics")
+    lines = _lines(spark, root)
+    targets = [(_t(spark, root, "campaign_descriptions"), "campaign_id", "inner"), (households, "household_id", "inner")]
+    ws.save(enrich.enrich(_t(spark, root, "campaigns"), targets), "campaign_targets")
+    covered = _t(spark, root, "coupons").withColumnRenamed("campaign_id", "coupon_campaign_id")
+    covers = [(covered, "coupon_upc", "inner"), (products, "product_id", "inner"), (households, "household_id", "inner")]
+    ws.save(enrich.enrich(_t(spark, root, "coupon_redemptions"), covers), "redeemed_products")
+    joined = enrich.enrich(lines, [(products, "product_id", "inner"), (households, "household_id", "inner")])
+    return joined.select(*dict.fromkeys([*lines.columns, *products.columns, *households.columns]))
+
+
+def distribution_histograms(spark: SparkSession, root: str) -> DataFrame:
+    """Histograms of the days between trips and of coupon coverage, redemptions and success."""
+    ws = Workspace(spark, "distribution_histograms")
+    gaps = ws.save(traffic.trip_gaps(traffic.shopping_trips(_lines(spark, root))), "trip_gaps")
+    performance = ws.save(coupon_performance(spark, root), "coupon_performance")
+    found = {
+        "trip_gap": stats.value_histogram(gaps, "days_since_last_trip", 50),
+        "trip_gap_30": stats.value_histogram(gaps, "days_since_last_trip", 30, 0.0, 30.0),
+        "products_per_coupon": stats.value_histogram(performance, "products_covered", 30),
+        "redemptions_per_coupon": stats.value_histogram(performance.filter("redemptions > 0"), "redemptions", 20),
+        "coupon_success_rate": stats.value_histogram(ws.save(_success(spark, root), "coupon_success"), "success_rate", 20),
+    }
+    out = None
+    for name, bins in found.items():
+        bins = bins.select(F.lit(name).alias("measure"), *bins.columns)
+        out = bins if out is None else out.unionByName(bins)
+    return out
