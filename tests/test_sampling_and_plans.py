@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tillroll.operators import quality
+from tillroll.operators import marketing, quality
 from tillroll.plans import jobs
 from tillroll.sources.tables import read_table
 
@@ -52,3 +52,24 @@ def test_split_numbers_households_within_buckets(spark):
     numbering = [ln for ln in plan.splitlines() if "Window [row_number()" in ln]
     assert numbering and all("windowspecdefinition(_bucket" in ln for ln in numbering)
     assert "BroadcastHashJoin [_bucket" in plan
+
+
+def test_sampled_placement_shares_are_within_one_point(spark):
+    promotions = read_table(spark, data_dir("sf0.01"), "promotions")
+    sample = marketing.sampled_placement_shares(quality.sample_rows(promotions, 20_000, 42))
+    assert promotions.count() > 20_000
+    exact = {(r.channel, r.code): r.est_pct for r in marketing.sampled_placement_shares(promotions).collect()}
+    found = {(r.channel, r.code): r.est_pct for r in sample.collect()}
+    assert all(abs(found.get(key, 0.0) - share) <= 1 for key, share in exact.items())
+    codes = promotions.toPandas()["display_location"]
+    assert abs(exact["display", "0"] - 100 * (codes == "0").mean()) < 1e-9
+
+
+def test_summary_report_gives_sizes_and_totals(spark):
+    root = data_dir("sf0.001")
+    got = {(r.section, r.metric): r.value for r in jobs.dataset_summary_report(spark, root).collect()}
+    lines = read_table(spark, root, "transaction_lines").toPandas()
+    assert got["tables", "transaction_lines.rows"] == len(lines)
+    assert got["tables", "products.rows"] == read_table(spark, root, "products").count()
+    assert got["transactions", "baskets"] == lines["basket_id"].nunique()
+    assert abs(got["transactions", "total_sales"] - lines["sales_value"].sum()) < 0.01

@@ -77,3 +77,18 @@ def test_weekly_merge_is_idempotent_and_order_free(spark):
     got = {r.household_id: (r.transaction_frequency, r.baskets) for r in resumed.table().collect()}
     want = {r.household_id: (r.transaction_frequency, r.baskets) for r in spend.collect()}
     assert got == want
+
+
+def test_late_lines_join_an_old_week_in_a_batch_of_their_own(spark):
+    lines = read_table(spark, data_dir("sf0.001"), "transaction_lines").filter("week <= 2")
+    late = (F.col("week") == 1) & (F.col("product_id") % 3 == 0)
+    store = HouseholdFeatureStore(spark, tempfile.mkdtemp(prefix="tillroll-store-"))
+    assert store.table().count() == 0
+    store.merge(1, lines.filter((F.col("week") == 1) & ~late))
+    store.merge(2, lines.filter("week = 2"))
+    before = store.table().agg(F.sum("transaction_frequency")).first()[0]
+    assert store.merge(101, lines.filter(late))
+    assert before < lines.count()
+    weeks = lines.groupBy("household_id").agg(F.min("week").alias("first_week"), F.max("week").alias("last_week"))
+    expected = feat.household_spend_features(lines).join(weeks, "household_id")
+    assert_same_rows(store.table(), expected.select(store.table().columns).toPandas())

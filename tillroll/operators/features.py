@@ -164,26 +164,32 @@ def with_product_attributes(lines: DataFrame, products: DataFrame, attrs: list[s
 
 def household_product_features(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Department and category diversity, private-label share, dominant category and
-    mean discount per trip, per household."""
-    enriched = with_product_attributes(
-        lines, products, ["department", "brand", "product_category"]
-    )
+    mean discount per trip, per household.
+
+    Lines are first reduced to one row per household and product; the catalogue joins those.
+    """
     discount = F.coalesce(
         cents(F.abs("retail_disc")) + cents(F.abs("coupon_disc")) + cents(F.abs("coupon_match_disc")),
         F.lit(0),
     )
-    private_cents = F.when(F.col("brand") == "Private", cents("sales_value")).otherwise(0)
+    bought = lines.groupBy("household_id", "product_id").agg(
+        F.sum(cents("sales_value")).alias("_cents"),
+        F.sum(discount).alias("_discount"),
+        F.count(F.lit(1)).alias("_lines"),
+    )
+    enriched = with_product_attributes(bought, products, ["department", "brand", "product_category"])
     main = enriched.groupBy("household_id").agg(
         F.count_distinct("department").alias("department_diversity"),
         F.count_distinct("product_category").alias("category_diversity"),
-        F.sum(private_cents).alias("_private"),
-        F.sum(cents("sales_value")).alias("_total"),
-        F.sum(discount).alias("_discount"),
-        F.count_distinct("basket_id").alias("_baskets"),
+        F.sum(F.when(F.col("brand") == "Private", F.col("_cents")).otherwise(0)).alias("_private"),
+        F.sum("_cents").alias("_total"),
+        F.sum("_discount").alias("_discount"),
     )
-    dominant = dominant_category(enriched)
+    trips = lines.groupBy("household_id").agg(F.count_distinct("basket_id").alias("_baskets"))
+    counts = enriched.filter("product_category is not null").groupBy("household_id", "product_category")
+    dominant = _dominant_from_counts(counts.agg(F.sum("_lines").alias("_lines")))
     share = F.coalesce(ratio(F.col("_private"), F.col("_total")), F.lit(0.0))
-    return main.join(dominant, "household_id", "left").select(
+    return main.join(trips, "household_id").join(dominant, "household_id", "left").select(
         "household_id",
         F.col("department_diversity").cast("long"),
         F.col("category_diversity").cast("long"),

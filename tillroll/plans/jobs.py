@@ -622,7 +622,9 @@ def frequent_products(spark: SparkSession, root: str) -> DataFrame:
 
 def product_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Pairs among the fifty most frequent products."""
-    return baskets.product_pairs(_merch(spark, root), _t(spark, root, "products"), 50, 100, 10)
+    items = _merch(spark, root).select("basket_id", "product_id").distinct()
+    items = Workspace(spark, "product_pairs").save(items, "basket_items")
+    return baskets.product_pairs(items, _t(spark, root, "products"), 50, 100, 10)
 
 
 def _multi_departments(spark: SparkSession, root: str, job: str) -> tuple[DataFrame, DataFrame]:

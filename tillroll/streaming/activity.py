@@ -4,7 +4,7 @@ Each micro-batch is reduced to one row per (household, basket) with its latest
 timestamp, cents and line count, and written under the batch id. A batch that is
 replayed after a failure or restart overwrites its own folder, and the stream's
 checkpoint records which batches committed, so no line is lost or counted twice.
-The household state table is recomputed from these partial rows after each batch;
+The household state table is computed from these partial rows once, at the end of a run;
 late lines simply land in a later batch.
 """
 
@@ -58,22 +58,23 @@ def run_household_activity(
 ) -> None:
     """Process every line file available under source_root, then stop.
 
-    Running again with the same paths resumes after the last committed batch.
+    Running again with the same paths resumes after the last committed batch. The
+    household table is written once a run, so a batch costs its own lines only.
     """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         basket_partials(batch).write.mode("overwrite").parquet(f"{state_path}/partials/batch={batch_id}")
-        partials = spark.read.parquet(f"{state_path}/partials")
-        household_state(partials).write.mode("overwrite").parquet(f"{state_path}/households")
 
     query = (
         read_line_stream(spark, source_root, max_files_per_trigger)
-        .writeStream.foreachBatch(merge)
+        .writeStream.foreachBatch(add)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    partials = spark.read.parquet(f"{state_path}/partials")
+    household_state(partials).write.mode("overwrite").parquet(f"{state_path}/households")
 
 
 def streaming_household_activity(spark: SparkSession, root: str) -> DataFrame:

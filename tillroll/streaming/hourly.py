@@ -2,8 +2,8 @@
 
 Each micro-batch is reduced to one row per (store, hour window, basket) and written
 under its batch id, so a late line adds a row to its own hour whatever batch it
-arrives in, and nothing is dropped for lateness. The hourly table is recomputed from
-the partial rows after each batch; replayed batches overwrite their own folder.
+arrives in, and nothing is dropped for lateness. The hourly table is computed from the
+partial rows once, at the end of a run; replayed batches overwrite their own folder.
 """
 
 from __future__ import annotations
@@ -42,20 +42,18 @@ def run_hourly_traffic(
 ) -> None:
     """Process every line file available under source_root, then stop; resumable."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         hour_partials(batch).write.mode("overwrite").parquet(f"{state_path}/partials/batch={batch_id}")
-        hourly_table(spark.read.parquet(f"{state_path}/partials")).write.mode("overwrite").parquet(
-            f"{state_path}/hourly"
-        )
 
     query = (
         read_line_stream(spark, source_root, max_files_per_trigger)
-        .writeStream.foreachBatch(merge)
+        .writeStream.foreachBatch(add)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    hourly_table(spark.read.parquet(f"{state_path}/partials")).write.mode("overwrite").parquet(f"{state_path}/hourly")
 
 
 def streaming_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:

@@ -1,18 +1,22 @@
-"""A household feature table maintained by merging weekly batches of lines.
+"""A household feature table maintained by merging batches of lines.
 
-Every merge writes a new version of the table:
+Each merge writes only what its batch adds, keyed by household and basket:
 
-* ``keys/week=<w>``: the distinct (household, basket) pairs of week w's lines;
-* ``versions/v<k>/households``: the household table after the merge;
-* ``versions/v<k>/weeks``: the weeks it includes, written last as the commit mark.
+* ``rows/batch=<id>``: cents, lines and weeks per (household, basket) of one batch;
+* ``merged/batch=<id>``: written last, the mark that the batch counts;
+* ``households/after-<n>-<id>``: the household table after n merged batches; no writer
+  replaces one that may still be read.
 
-A merge starts from the latest committed version. A week already in it is skipped,
-so a batch merged twice counts once. Baskets are counted only when no committed week
-holds them yet, so the merge order does not change the result.
+No merge reads what earlier ones wrote, so the work grows with the lines merged, not with
+the number of merges before. Rows meet by household when the table is written; a basket
+spread over several batches counts once there.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,86 +24,59 @@ from tillroll.functions.columns import cents, dollars
 from tillroll.plans.workspace import Workspace
 from tillroll.sources.tables import read_table
 
-_STATE_SCHEMA = "household_id BIGINT, _cents BIGINT, transaction_frequency BIGINT, baskets BIGINT, first_week BIGINT, last_week BIGINT"
-
-
-_KEYS_SCHEMA = "household_id BIGINT, basket_id BIGINT"
+_ROWS_SCHEMA = "household_id BIGINT, basket_id BIGINT, _cents BIGINT, _lines BIGINT, _first BIGINT, _last BIGINT, batch BIGINT"
 
 
 class HouseholdFeatureStore:
-    """Versioned household features under one folder."""
+    """Household features under one folder, which a later store can take up again."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        # The latest committed version, read from storage once so a store resumes.
-        self._version, self._merged = self._committed()
+        self._merged = self._committed()
 
-    def _committed(self) -> tuple[int, list[int]]:
+    def _committed(self) -> set[int]:
         try:
-            weeks = self.spark.read.parquet(f"{self.path}/versions/*/weeks")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return 0, []
+            marks = self.spark.read.parquet(f"{self.path}/merged")
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return set()
             raise
-        row = weeks.agg(F.max("version").alias("v")).first()
-        if row is None or row.v is None:
-            return 0, []
-        merged = [r.week for r in weeks.filter(F.col("version") == row.v).select("week").collect()]
-        return int(row.v), sorted(merged)
-
-    def _state(self, version: int) -> DataFrame:
-        if version == 0:
-            return self.spark.createDataFrame([], _STATE_SCHEMA)
-        return self.spark.read.schema(_STATE_SCHEMA).parquet(f"{self.path}/versions/v{version}/households")
-
-    def merge(self, week: int, batch: DataFrame) -> bool:
-        """Merge one week's lines; returns False when the week was already merged."""
-        version, merged = self._version, self._merged
-        if week in merged:
+        return {row.batch for row in marks.select("batch").distinct().collect()}
+
+    def merge(self, batch_id: int, lines: DataFrame) -> bool:
+        """Merge a batch of lines; returns False if a batch of this id is merged already.
+
+        Late lines of an old week are merged as a batch with an id of its own.
+        """
+        if batch_id in self._merged:
             return False
-        keys_path = f"{self.path}/keys/week={week}"
-        batch.select("household_id", "basket_id").distinct().write.mode("overwrite").parquet(keys_path)
-        keys = self.spark.read.schema(_KEYS_SCHEMA).parquet(keys_path)
-        if merged:
-            seen = self.spark.read.parquet(*[f"{self.path}/keys/week={w}" for w in merged])
-            keys = keys.join(seen.select("household_id", "basket_id"), ["household_id", "basket_id"], "left_anti")
-        new_baskets = keys.groupBy("household_id").agg(F.count(F.lit(1)).alias("_new"))
-        delta = batch.groupBy("household_id").agg(
-            F.sum(cents("sales_value")).alias("_dc"),
-            F.count(F.lit(1)).alias("_dl"),
-            F.min("week").alias("_dmin"),
-            F.max("week").alias("_dmax"),
-        ).join(new_baskets, "household_id", "left")
-        old = self._state(version)
-        merged_state = old.join(delta, "household_id", "full").select(
-            "household_id",
-            (F.coalesce(F.col("_cents"), F.lit(0)) + F.coalesce(F.col("_dc"), F.lit(0))).cast("long").alias("_cents"),
-            (F.coalesce(F.col("transaction_frequency"), F.lit(0)) + F.coalesce(F.col("_dl"), F.lit(0)))
-            .cast("long")
-            .alias("transaction_frequency"),
-            (F.coalesce(F.col("baskets"), F.lit(0)) + F.coalesce(F.col("_new"), F.lit(0))).cast("long").alias("baskets"),
-            F.least("first_week", "_dmin").cast("long").alias("first_week"),
-            F.greatest("last_week", "_dmax").cast("long").alias("last_week"),
+        added = lines.groupBy("household_id", "basket_id").agg(
+            F.sum(cents("sales_value")).alias("_cents"),
+            F.count(F.lit(1)).alias("_lines"),
+            F.min("week").alias("_first"),
+            F.max("week").alias("_last"),
         )
-        nxt = version + 1
-        merged_state.write.mode("overwrite").parquet(f"{self.path}/versions/v{nxt}/households")
-        self.spark.createDataFrame([(nxt, w) for w in merged + [week]], "version INT, week BIGINT").write.mode(
-            "overwrite"
-        ).parquet(f"{self.path}/versions/v{nxt}/weeks")
-        self._version, self._merged = nxt, sorted(merged + [week])
+        added.write.mode("overwrite").parquet(f"{self.path}/rows/batch={batch_id}")
+        self.spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/merged/batch={batch_id}")
+        self._merged.add(batch_id)
         return True
 
     def table(self) -> DataFrame:
-        """The current household feature table."""
-        return self._state(self._version).select(
-            "household_id",
-            dollars("_cents").alias("total_spend"),
-            "transaction_frequency",
-            "baskets",
-            "first_week",
-            "last_week",
+        """Write the household table over all merged batches and return it."""
+        if self._merged:
+            rows = self.spark.read.schema(_ROWS_SCHEMA).parquet(f"{self.path}/rows")
+            rows = rows.filter(F.col("batch").isin(*sorted(self._merged)))
+        else:
+            rows = self.spark.createDataFrame([], _ROWS_SCHEMA)
+        households = rows.groupBy("household_id").agg(
+            dollars(F.coalesce(F.sum("_cents"), F.lit(0))).alias("total_spend"),
+            F.sum("_lines").cast("long").alias("transaction_frequency"),
+            F.count_distinct("basket_id").cast("long").alias("baskets"),
+            F.min("_first").alias("first_week"),
+            F.max("_last").alias("last_week"),
         )
+        return Workspace(self.spark, "", f"{self.path}/households").save(households, f"after-{len(self._merged)}-{uuid.uuid4().hex}")
 
 
 def household_features_upsert(spark: SparkSession, root: str) -> DataFrame:
