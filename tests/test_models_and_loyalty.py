@@ -1,5 +1,7 @@
 """Churn models, weighted ROC curves, activity features and histograms against NumPy and hand-worked values."""
 
+from datetime import timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tillroll.operators import features, loyalty, model, stats
 from tillroll.plans import jobs
+from tillroll.sources.tables import read_table
 
 
 def newton_fit(x, y):
@@ -107,3 +110,36 @@ def test_reports_hold_plausible_rates(spark, job):
             assert row[name] is None or 0 <= row[name] <= 1
         if "true_pos" in row:
             assert sum(row[c] for c in ("true_pos", "false_pos", "true_neg", "false_neg")) == row["households"]
+
+
+def test_forecast_features_do_not_see_the_weeks_they_foretell(spark):
+    lines = read_table(spark, data_dir("sf0.001"), "transaction_lines")
+    cutoff = lines.agg(F.max("transaction_timestamp")).first()[0] - timedelta(days=21)
+    late = F.col("transaction_timestamp") > F.lit(cutoff).cast("timestamp_ntz")
+    changed = lines.withColumn("sales_value", F.when(late, 1000.0).otherwise(F.col("sales_value")))
+    before = features.forecast_features(lines).toPandas().sort_values("household_id", ignore_index=True)
+    after = features.forecast_features(changed).toPandas().sort_values("household_id", ignore_index=True)
+    assert before.equals(after)
+    assert set(before["churn"]) == {0, 1}
+
+
+def test_churn_forecast_matches_newton_fit(spark):
+    root = data_dir("sf0.01")
+    lines = read_table(spark, root, "transaction_lines").toPandas()
+    cutoff = lines["transaction_timestamp"].max() - timedelta(days=21)
+    late = lines["transaction_timestamp"] > cutoff
+    group = lines[~late].groupby("household_id")
+    x = np.log1p(np.column_stack([group["sales_value"].sum(), group.size(), group["sales_value"].sum() / group["basket_id"].nunique()]))
+    churn = (~group.size().index.isin(lines[late]["household_id"])).astype(int)
+    tags = {r.household_id: r.split for r in features.household_split(read_table(spark, root, "transaction_lines")).collect()}
+    split = np.array([tags[h] for h in group.size().index])
+    w = newton_fit(x[split == "train"], churn[split == "train"])
+    p = 1 / (1 + np.exp(-(w[0] + x @ w[1:])))
+    got = {r.split: r for r in jobs.churn_forecast(spark, root).collect()}
+    assert set(got) == {"valid", "test"}
+    for name, row in got.items():
+        y, s = churn[split == name], p[split == name]
+        pairs = s[y == 1][:, None] - s[y == 0][None, :]
+        assert (row.households, row.churned) == (len(y), y.sum())
+        assert (row.true_pos, row.false_pos) == (((s > 0.23) & (y == 1)).sum(), ((s > 0.23) & (y == 0)).sum())
+        assert row.auc == pytest.approx(((pairs > 0) + 0.5 * (pairs == 0)).mean())

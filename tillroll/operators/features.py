@@ -409,3 +409,22 @@ def household_category_drop(lines: DataFrame, products: DataFrame) -> DataFrame:
         F.coalesce(F.col("_dc"), zero).cast("long").alias("dropped_categories"),
         ratio(F.col("_dc"), F.col("_pc")).alias("drop_share"),
     )
+
+
+def forecast_features(lines: DataFrame, horizon_days: int = 21) -> DataFrame:
+    """Spend features of what each household bought up to horizon_days before the last
+    line, and churn: 1 if it bought nothing after that. Households without a line by then,
+    or without a logarithm of a feature, are left out.
+
+    Of later lines only their existence counts, so the label does not leak into features.
+    """
+    cutoff = end_time(lines) - F.make_dt_interval(F.lit(horizon_days))
+    later = lines.filter(F.col(TS) > cutoff).select("household_id").distinct().withColumn("_later", F.lit(True))
+    known = log_features(household_spend_features(lines.filter(F.col(TS) <= cutoff)), SPEND_FEATURES)
+    split = household_split(lines).select("household_id", "split")
+    return (
+        known.dropna(subset=LOG_SPEND_FEATURES)
+        .join(split, "household_id")
+        .join(later, "household_id", "left")
+        .select("household_id", "split", F.col("_later").isNull().cast("int").alias("churn"), *SPEND_FEATURES, *LOG_SPEND_FEATURES)
+    )

@@ -499,6 +499,30 @@ def churn_study(spark: SparkSession, root: str) -> DataFrame:
     return model.classification_summary(scores, n_train)
 
 
+def churn_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """How well behaviour before the last three weeks foretells who buys nothing in them,
+    on validation and test households.
+
+    Features, coefficients and scores are written to the run's workspace.
+    """
+    ws = Workspace(spark, "churn_forecast")
+    features = ws.save(feat.forecast_features(_lines(spark, root)), "features")
+    fitted, n_train = _fit(spark, features, ws)
+    ws.save(model.coefficients(spark, fitted, feat.LOG_SPEND_FEATURES, n_train), "coefficients")
+    held = features.filter("split != 'train'")
+    scores = ws.save(model.score(fitted, held, 0.23).join(held.select("household_id", "split"), "household_id"), "scores")
+    valid, test = (
+        model.classification_summary(scores.filter(F.col("split") == name), n_train).select(
+            F.lit(name).alias("split"),
+            F.col("n_valid").alias("households"),
+            (F.col("true_pos") + F.col("false_neg")).alias("churned"),
+            *["true_pos", "false_pos", "true_neg", "false_neg", "accuracy", "precision", "sensitivity", "auc"],
+        )
+        for name in ("valid", "test")
+    )
+    return valid.unionByName(test)
+
+
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """The full churn model against three one-feature models on validation."""
     ws = Workspace(spark, "model_comparison")
