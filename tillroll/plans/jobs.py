@@ -374,12 +374,14 @@ def churn_trend_information(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_histograms(spark: SparkSession, root: str) -> DataFrame:
     """Thirty-bin histograms of the log spend features per churn class."""
-    return stats.histograms(spark, _train_features(_lines(spark, root)), feat.LOG_SPEND_FEATURES, 30)
+    train = Workspace(spark, "feature_histograms").save(_train_features(_lines(spark, root)), "households")
+    return stats.histograms(spark, train, feat.LOG_SPEND_FEATURES, 30)
 
 
 def density_curves(spark: SparkSession, root: str) -> DataFrame:
     """Kernel densities of the log spend features per churn class."""
-    return stats.density_curves(_train_features(_lines(spark, root)), feat.LOG_SPEND_FEATURES, 200)
+    train = Workspace(spark, "density_curves").save(_train_features(_lines(spark, root)), "households")
+    return stats.density_curves(train, feat.LOG_SPEND_FEATURES, 200)
 
 
 def box_stats(spark: SparkSession, root: str) -> DataFrame:
