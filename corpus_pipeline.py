@@ -14,14 +14,13 @@ from tillroll.plans.workspace import Workspace
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that have a language at all; null texts and texts without a letter go.
+    """Documents in a language that the labelled ones show.
 
-    The classifier learns from the labelled documents it is given. A doubtful language is
-    no reason to reject a document.
+    Null texts, texts without a letter and noise go, such as dumps of digits, keys or random
+    letters; so do texts in languages without a labelled document. Of texts under 128
+    characters, only those without a letter go.
     """
-    model = languages.train_language_model(docs)
-    found = languages.predict_languages(docs, model)
-    return found.filter(F.col("lang_pred") != languages.UNKNOWN).select(docs.columns)
+    return languages.in_known_language(docs, languages.train_language_model(docs))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The stages of the corpus pipeline on a few made-up documents; the credential is invented."""
 
+import os
 import random
 
 import pytest
@@ -28,3 +29,14 @@ def test_stages_drop_and_cut_what_they_should(spark, tmp_path):
     assert passage not in cut[32].text and passage not in cut[33].text and cut[30].text == one and cut[32].n_chars == len(cut[32].text)
     assert by_id("without_secrets")[42].text.endswith("[secret]") and len(seen["without_secrets"]) == len(seen["one_of_near_copies"])
     assert {r.doc_id for r in seen["packed"]} == set(by_id("without_secrets"))
+
+
+def test_noise_is_in_no_known_language(spark):
+    """The noise is made up: random hex digits, rows of numbers and random letters."""
+    rng = random.Random(2)
+    draw = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    noise = [draw("0123456789abcdef", 600) for _ in range(10)] + [f"x {draw('0123456789 ', 900)}" for _ in range(10)] + [draw("abcdefghijklmnopqrstuvwxyz  ", 700) for _ in range(10)]
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    made = spark.createDataFrame([(-1 - i, text, None) for i, text in enumerate(noise)], docs.schema)
+    left = [r.doc_id for r in pipeline.known_language(spark, docs.union(made), "").select("doc_id").collect()]
+    assert sum(i < 0 for i in left) == 0 and len(left) >= 0.998 * docs.count()

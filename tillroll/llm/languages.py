@@ -16,6 +16,9 @@ FEATURES = 1 << 15
 #: Distinct texts of each language that the classifier is fitted to, about.
 SAMPLE = 500
 UNKNOWN = "und"
+#: Evidence is measured on starts of 2**SHORTEST to 2**LONGEST characters. In shorter texts
+#: a name, key or licence line can outweigh all other words, so they are not doubted.
+SHORTEST, LONGEST = 7, 10
 
 #: Letters among the first 65,536 characters; any other character separates words.
 LETTERS = np.array([chr(c).isalpha() for c in range(1 << 16)])
@@ -40,21 +43,40 @@ def ngram_counts(text: str) -> np.ndarray | None:
 
 class LanguageModel(NamedTuple):
     """What prediction needs: languages, inverse document frequencies, weights of each
-    language with the bias last, and the temperature that calibrates probabilities."""
+    language with the bias last, the temperature that calibrates probabilities, and the
+    least evidence by language and length (see ``least_evidence``)."""
 
     languages: list[str]
     idf: np.ndarray
     weights: np.ndarray
     temperature: float
+    least: np.ndarray | None = None
+
+    def weigh(self, counts: np.ndarray) -> np.ndarray:
+        return self.weights[:, :-1] @ tf_idf(counts, self.idf) + self.weights[:, -1]
 
     def score(self, text: str | None) -> tuple[str, float]:
         counts = ngram_counts(text) if text else None
         if counts is None or not self.languages:
             return UNKNOWN, 0.0
-        chance = softmax(self.weights[:, :-1] @ tf_idf(counts, self.idf) + self.weights[:, -1], self.temperature)
+        chance = softmax(self.weigh(counts), self.temperature)
         best = int(np.argmax(chance))
         return self.languages[best], float(chance[best])
 
+    def evidence(self, text: str | None) -> np.ndarray | None:
+        """What speaks for each language, before calibration, times the share of the text
+        that is words; None without a letter."""
+        counts = ngram_counts(text) if text else None
+        return None if counts is None else self.weigh(counts) * (counts.sum() / (3 * len(text)))
+
+    def knows(self, text: str | None) -> bool:
+        """Whether a text has a letter and enough speaks for its likeliest language."""
+        found = self.evidence(text)
+        if found is None or self.least is None or len(text) < 1 << SHORTEST:
+            return found is not None
+        best = int(np.argmax(found))
+        return bool(found[best] >= self.least[best, min(len(text).bit_length() - 1, LONGEST) - SHORTEST])
+
 
 def softmax(scores: np.ndarray, temperature: float = 1.0) -> np.ndarray:
     x = np.exp((scores - scores.max(axis=-1, keepdims=True)) / temperature)
@@ -97,12 +119,33 @@ def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
     return float(choices[int(np.argmin(loss))])
 
 
+def least_evidence(model: LanguageModel, held: list[tuple[str, int]]) -> np.ndarray:
+    """Per language and power of two of characters, the evidence below which a text is in
+    no known language: half of what 99 in 100 held-back texts, cut to that length, reach.
+
+    Probabilities cannot tell this: they share out certainty among the known languages,
+    so noise gets a high one too. Where held-back texts are missing or not recognised,
+    nothing is too little.
+    """
+    least = np.full((len(model.languages), LONGEST - SHORTEST + 1), -np.inf)
+    for power in range(SHORTEST, LONGEST + 1):
+        reached = [[] for _ in model.languages]
+        for text, label in held:
+            found = model.evidence(text[: 1 << power]) if len(text) >= 1 << power else None
+            if found is not None:
+                reached[label].append(found[label])
+        for label, values in enumerate(reached):
+            if values and (low := np.quantile(values, 0.01)) > 0:
+                least[label, power - SHORTEST] = low / 2
+    return least
+
+
 def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> LanguageModel:
     """Learn to tell the languages of labelled texts; rows without text or label are ignored.
 
     Document frequencies cover all rows. The classifier is fitted to about sample distinct
     texts of each language, chosen by a hash of the text, four fifths of them for the
-    weights and one fifth for the temperature.
+    weights and one fifth for the temperature and the least evidence.
     """
     known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).filter("text is not null and lang is not null")
 
@@ -138,11 +181,11 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
                 if counts is not None:
                     vector = tf_idf(counts, idf)
                     index = np.flatnonzero(vector)
-                    rows.append({"place": at, "lang": name, "at": index.astype("<u2").tobytes(), "value": vector[index].astype("<f2").tobytes()})
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("place", pa.int64()), ("lang", pa.string()), ("at", pa.binary()), ("value", pa.binary())]))
+                    rows.append({"place": at, "lang": name, "at": index.astype("<u2").tobytes(), "value": vector[index].astype("<f2").tobytes(), "start": value.as_py()[: 1 << LONGEST]})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("place", pa.int64()), ("lang", pa.string()), ("at", pa.binary()), ("value", pa.binary()), ("start", pa.string())]))
 
     chosen = known.filter(below).dropDuplicates(["lang", "text"]).select("text", "lang", place.alias("place"))
-    rows = sorted(chosen.mapInArrow(vectors, "place long, lang string, at binary, value binary").collect())
+    rows = sorted(chosen.mapInArrow(vectors, "place long, lang string, at binary, value binary, start string").collect())
     examples = [
         (np.append(np.frombuffer(row["at"], "<u2").astype(np.int64), FEATURES), np.append(np.frombuffer(row["value"], "<f2").astype(float), 1.0), languages.index(row["lang"]))
         for row in rows
@@ -153,7 +196,8 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
     held = [x for i, x in enumerate(examples) if i % 5 == 0]
     weights = fit_ftrl(fitted or held, len(languages))
     temperature = fit_temperature(np.array([weights[:, at] @ value for at, value, _ in held]), np.array([label for *_, label in held]))
-    return LanguageModel(languages, idf, weights.astype(np.float32), temperature)
+    model = LanguageModel(languages, idf, weights.astype(np.float32), temperature)
+    return model._replace(least=least_evidence(model, [(row["start"], languages.index(row["lang"])) for row in rows[::5]]))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -173,6 +217,16 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text")
     return docs.mapInArrow(add, T.StructType([*docs.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))
 
 
+def in_known_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """The documents whose text the model knows the language of; null texts go."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([model.knows(value.as_py()) for value in batch[text]], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(key: str = "doc_id"):
     """Whether a document is kept from training: a third of all, by a checksum of its key."""
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit(""))) % 3 == 1
