@@ -192,6 +192,11 @@ def test_texts_without_letters_have_no_language(spark):
     assert languages.language_report(docs.filter("doc_id = 3")).collect()[0].lang_pred == "und"
 
 
+@pytest.mark.parametrize("text", ["\U0001E900\U0001E922", "\U00010330", "\U0001D400", "\U00020000", "\U00030000"])
+def test_letters_of_every_plane_count(text):
+    assert languages.ngram_counts(text) is not None and languages.ngram_counts("\U0001F642 1") is None
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for report in (credentials.secret_report, host_quality.quality_report, shards.shard_report, languages.language_report):

@@ -20,14 +20,14 @@ UNKNOWN = "und"
 #: a name, key or licence line can outweigh all other words, so they are not doubted.
 SHORTEST, LONGEST = 7, 10
 
-#: Letters among the first 65,536 characters; any other character separates words.
-LETTERS = np.array([chr(c).isalpha() for c in range(1 << 16)])
+#: Which of all characters are letters; any other character separates words.
+LETTERS = np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
 def ngram_counts(text: str) -> np.ndarray | None:
     """Occurrences of each hashed n-gram in the whole text; None if it has no letter."""
     code = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), dtype=np.uint32)
-    letter = LETTERS[np.minimum(code, (1 << 16) - 1)] | ((code >= 1 << 16) & (code < 1 << 18) & (code >> 16 == 2))
+    letter = LETTERS[code]
     if not letter.any():
         return None
     code = np.where(letter, code, np.uint32(32))
