@@ -24,18 +24,23 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of near-copies, the document with the smallest doc_id.
+    """Of every group of near-copies, the document with the smallest doc_id, null as largest.
 
-    Rows that repeat both doc_id and text stay once; rows without a doc_id all stay.
+    Rows are told apart by doc_id and text together, so a doc_id that stands for several
+    texts loses only those that are copies. Rows that repeat both stay once.
     """
-    groups = Workspace(spark, "near-copy-stage").save(near_copies.link_near_copies(docs), "groups")
-    gone = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    kept = join_dimension(docs, gone, "doc_id", "left_anti")
-    again = groups.filter("doc_id = component_id").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    docs = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    work = Workspace(spark, "near-copy-stage")
+    groups = work.save(near_copies.link_near_copies(docs, key="_row"), "groups")
+    named = groups.select("_row", "component_id").distinct().join(docs.select("_row", "doc_id").distinct(), "_row")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    first = work.save(named.groupBy("component_id").agg(least.alias("least")).select("least._row"), "first")
+    kept = join_dimension(docs, groups.select("_row").distinct().join(first, "_row", "left_anti"), "_row", "left_anti")
+    again = groups.groupBy("_row").count().filter("count > 1").select("_row")
     if again.isEmpty():
-        return kept
-    single = join_dimension(kept, again, "doc_id", "left_anti")
-    return single.union(join_dimension(kept, again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+        return kept.drop("_row")
+    single = join_dimension(kept, again, "_row", "left_anti")
+    return single.unionByName(join_dimension(kept, again, "_row", "left_semi").dropDuplicates(["_row"])).drop("_row")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

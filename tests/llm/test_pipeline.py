@@ -40,3 +40,14 @@ def test_noise_is_in_no_known_language(spark):
     made = spark.createDataFrame([(-1 - i, text, None) for i, text in enumerate(noise)], docs.schema)
     left = [r.doc_id for r in pipeline.known_language(spark, docs.union(made), "").select("doc_id").collect()]
     assert sum(i < 0 for i in left) == 0 and len(left) >= 0.998 * docs.count()
+
+
+def test_near_copies_go_row_by_row(spark):
+    rng = random.Random(3)
+    one, two, three, four = (" ".join(str(rng.random())[2:8] for _ in range(60)) for _ in range(4))
+    rows = [(1, one), (2, f"{one} more"), (2, two), (3, f"{two} more"), (None, three), (None, three), (None, f"{three} more"), (None, four), (5, four), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = pipeline.one_of_near_copies(spark, docs, "")
+    found = [tuple(r) for r in left.collect()]
+    assert left.columns == docs.columns and len(found) == 4
+    assert {(1, one), (2, two), (5, four)} < set(found) and sum(i is None and text.startswith(three) for i, text in found) == 1
