@@ -197,6 +197,15 @@ def test_letters_of_every_plane_count(text):
     assert languages.ngram_counts(text) is not None and languages.ngram_counts("\U0001F642 1") is None
 
 
+def test_copies_do_not_crowd_out_training_texts(spark, monkeypatch):
+    seen, fit = [], languages.fit_ftrl
+    monkeypatch.setattr(languages, "fit_ftrl", lambda examples, classes: seen.extend(examples) or fit(examples, classes))
+    rows = [(f"le chat {'x' * i}", "fr") for i in range(100)] + [("le chien", "fr")] * 2000 + [(f"the cat {'y' * i}", "en") for i in range(100)]
+    languages.train_language_model(spark.createDataFrame(rows, "text string, lang string"), sample=50)
+    counts = Counter(label for *_, label in seen)
+    assert min(counts[0], counts[1]) >= 25
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for report in (credentials.secret_report, host_quality.quality_report, shards.shard_report, languages.language_report):

@@ -164,7 +164,8 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
         frequency[row["feature"]] = row["n"]
     idf = (np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1).astype(np.float32)
 
-    sizes = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
+    texts = known.select("lang", F.xxhash64("text").alias("text")).distinct()
+    sizes = {row["lang"]: row["count"] for row in texts.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], idf, np.zeros((0, FEATURES + 1)), 1.0)
