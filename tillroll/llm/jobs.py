@@ -4,7 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import byte_pairs, credentials, host_quality, languages, near_copies, near_vectors, packing, passages, shards, token_counts
+from tillroll.llm import (
+    byte_pairs,
+    centroids,
+    credentials,
+    fingerprints,
+    host_quality,
+    languages,
+    near_copies,
+    near_vectors,
+    packing,
+    passages,
+    shards,
+    token_counts,
+    whitening,
+)
 from tillroll.llm.vocabularies import tokenizer_file
 
 
@@ -60,3 +74,18 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens."""
     return packing.pack_documents(documents(spark, root), tokenizer_file("byte_bpe_50k.json"), capacity=1024, end=2)
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of all documents and of an edited version of each."""
+    return fingerprints.fingerprint_report(documents(spark, root))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings of 64 numbers in 40 clusters after five rounds."""
+    return centroids.cluster_report(spark.read.parquet(f"{root}/embeddings.parquet"), k=40, rounds=5)
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings on their first eight principal components, scaled to equal variance."""
+    return whitening.whitening_report(spark.read.parquet(f"{root}/embeddings.parquet"), components=8)

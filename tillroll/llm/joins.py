@@ -1,0 +1,21 @@
+"""Joins that stay balanced when one key holds a large part of all rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Tasks over which the rows of one key are dealt.
+SPREAD = 16
+
+
+def spread_join(rows: DataFrame, looked_up: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join rows to a table with at most one row per key, whatever the keys' sizes.
+
+    Every looked-up row is sent to ``SPREAD`` places and each of the other rows to one of
+    them, so the rows of a very common key are shared by that many tasks.
+    """
+    others = [c for c in rows.columns if c != on] or [on]
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*others), F.lit(SPREAD)).cast("int"))
+    copied = looked_up.withColumn("_part", F.explode(F.lit(list(range(SPREAD)))))
+    return dealt.join(copied, [on, "_part"], how).drop("_part")
