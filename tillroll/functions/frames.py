@@ -61,6 +61,22 @@ def join_dimension(
     return fact.join(dim, on, how)
 
 
+#: Tasks over which spread_join deals the rows of one key.
+SPREAD = 16
+
+
+def spread_join(rows: DataFrame, looked_up: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join rows to a smaller table so that a very common key does not end in one task.
+
+    Every looked-up row is sent to ``SPREAD`` places and each of the other rows to one of
+    them. With how = "left", a key may have at most one looked-up row.
+    """
+    others = [c for c in rows.columns if c != on] or [on]
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*others), F.lit(SPREAD)).cast("int"))
+    copied = looked_up.withColumn("_part", F.explode(F.lit(list(range(SPREAD)))))
+    return dealt.join(copied, [on, "_part"], how).drop("_part")
+
+
 def inline_rows(*structs: Column) -> Column:
     """Turn one row of aggregates into several rows: pass F.struct(...) per output row."""
     return F.inline(F.array(*structs))

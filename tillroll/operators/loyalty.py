@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import ratio, whole_days
+from tillroll.functions.columns import cents, ratio, whole_days
 from tillroll.functions.frames import long_features, value_positions
 from tillroll.operators.features import TS, end_time
 
@@ -87,3 +87,31 @@ def brand_switching(merchandise: DataFrame) -> DataFrame:
     moves = bought.withColumn("to_brand", brand).withColumn("from_brand", before).filter(F.col("from_brand").isNotNull())
     counts = moves.groupBy("product_category", "from_brand", "to_brand").agg(F.count(F.lit(1)).alias("moves"))
     return counts.withColumn("share", ratio(F.col("moves"), F.sum("moves").over(Window.partitionBy("product_category", "from_brand"))))
+
+
+def cohort_lifetime_value(lines: DataFrame) -> DataFrame:
+    """Retention and running spend per household, by monthly cohort of new households and
+    months since their first purchase, up to the last month of the data.
+
+    Lines are summed by household and month before households are assigned to cohorts.
+    """
+    month = F.to_date(F.date_trunc("month", "transaction_timestamp"))
+    monthly = lines.groupBy("household_id", month.alias("month")).agg(F.sum(cents("sales_value")).alias("cents"))
+    monthly = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("household_id")))
+    since = F.months_between("month", "cohort_month").cast("int")
+    found = monthly.groupBy("cohort_month", since.alias("months_since")).agg(F.count("*").alias("active"), F.sum("cents").alias("cents"))
+    last = monthly.agg(F.max("month").alias("last"))
+    sizes = found.filter("months_since = 0").select("cohort_month", F.col("active").alias("households")).crossJoin(F.broadcast(last))
+    months = F.sequence(F.lit(0), F.months_between("last", "cohort_month").cast("int"))
+    grid = sizes.select("cohort_month", "households", F.explode(months).alias("months_since"))
+    filled = grid.join(found, ["cohort_month", "months_since"], "left").fillna(0, ["active", "cents"])
+    so_far = F.sum("cents").over(Window.partitionBy("cohort_month").orderBy("months_since"))
+    return filled.select(
+        "cohort_month",
+        "months_since",
+        "households",
+        F.col("active").alias("active_households"),
+        (F.col("active") / F.col("households")).alias("retention"),
+        (F.col("cents") / 100).alias("spend"),
+        (so_far / 100 / F.col("households")).alias("lifetime_value"),
+    )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,6 +40,18 @@ def fit_logistic(train: DataFrame, features: Sequence[str], label: str = "churn"
     return Pipeline(stages=[assembler, lr]).fit(data)
 
 
+def fit_forest(train: DataFrame, features: Sequence[str], label: str = "churn", trees: int = 200, rows_per_task: int = 100_000) -> PipelineModel:
+    """A random forest that is the same on every run over equal rows.
+
+    Trees draw their samples task by task, so households are dealt by their id, in a number
+    of tasks that follows from their number, and sorted within each.
+    """
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="skip")
+    forest = RandomForestClassifier(featuresCol="_features", labelCol="_label", numTrees=trees, maxDepth=5, minInstancesPerNode=5, seed=17)
+    dealt = train.repartition(train.count() // rows_per_task + 1, "household_id").sortWithinPartitions("household_id")
+    return Pipeline(stages=[assembler, forest]).fit(dealt.withColumn("_label", F.col(label).cast("double")))
+
+
 def coefficients(spark: SparkSession, model: PipelineModel, features: Sequence[str], n_train: int) -> DataFrame:
     """One row per term: intercept and coefficients, ranked by absolute size."""
     lr = model.stages[-1]

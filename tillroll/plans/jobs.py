@@ -19,7 +19,7 @@ from tillroll.functions.columns import (
     cents,
     collapse_income,
 )
-from tillroll.operators import baskets, coupons, enrich, features as feat, loyalty, marketing, model, quality, sales, segments, stats, traffic
+from tillroll.operators import baskets, coupons, enrich, features as feat, loyalty, marketing, model, patterns, quality, response, sales, segments, stats, traffic
 from tillroll.plans.workspace import Workspace
 from tillroll.sources.tables import load_tables, read_table, table_overview
 
@@ -540,6 +540,22 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def churn_random_forest(spark: SparkSession, root: str) -> DataFrame:
+    """The logistic churn model against a random forest on the same features and split,
+    one row per validation metric. Both models and the forest's scores are saved."""
+    ws = Workspace(spark, "churn_random_forest")
+    features = _model_inputs(spark, root, ws)
+    logistic, _ = _fit(spark, features, ws)
+    forest = model.fit_forest(features.filter("split = 'train'"), feat.LOG_SPEND_FEATURES)
+    forest.write().overwrite().save(ws.table_path("forest"))
+    metrics = ["decision_loss", "sensitivity", "specificity", "precision", "auc", "cross_entropy"]
+    parts = []
+    for name, fitted in (("logistic", logistic), ("random_forest", forest)):
+        scores = ws.save(model.score(fitted, features.filter("split = 'valid'"), 0.23), f"{name}_scores")
+        parts.append(model.evaluate(scores, name, 0.23).select(*metrics).unpivot([], metrics, "metric", name))
+    return parts[0].join(parts[1], "metric")
+
+
 # ---------------------------------------------------------------- sales and products
 
 
@@ -1095,3 +1111,45 @@ def distribution_histograms(spark: SparkSession, root: str) -> DataFrame:
         bins = bins.select(F.lit(name).alias("measure"), *bins.columns)
         out = bins if out is None else out.unionByName(bins)
     return out
+
+
+# ---------------------------------------------------------------- patterns and responses
+
+
+def frequent_category_itemsets(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of categories, of any size, in at least one in a hundred baskets."""
+    return patterns.category_itemsets(_merch(spark, root), Workspace(spark, "frequent_category_itemsets").save, 1)
+
+
+def sequential_basket_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Sequences of categories over two and three consecutive trips."""
+    ws = Workspace(spark, "sequential_basket_patterns")
+    return patterns.sequential_patterns(ws.save(patterns.trip_windows(_merch(spark, root)), "windows"), ws.save, 1)
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products per household that go with what it buys and that it has not bought."""
+    ws = Workspace(spark, "product_recommendations")
+    held = ws.save(_merch(spark, root).select("household_id", "basket_id", "product_id").distinct(), "held")
+    companions = ws.save(patterns.product_companions(held.select("basket_id", "product_id").distinct(), 100), "companions")
+    return patterns.recommend_products(held.select("household_id", "product_id").distinct(), companions, 10)
+
+
+def promotion_uplift(spark: SparkSession, root: str) -> DataFrame:
+    """Sales under each display and mailer code against the same products unpromoted."""
+    return response.promotion_uplift(_lines(spark, root), _t(spark, root, "promotions"))
+
+
+def campaign_spend_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Change in daily spend of each campaign's households beyond that of all others."""
+    return response.campaign_spend_lift(_lines(spark, root), _t(spark, root, "campaigns"), _t(spark, root, "campaign_descriptions"))
+
+
+def price_elasticity(spark: SparkSession, root: str) -> DataFrame:
+    """How weekly unit sales of each product respond to its price."""
+    return response.price_elasticity(_lines(spark, root))
+
+
+def cohort_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Retention and running spend of monthly cohorts of new households."""
+    return loyalty.cohort_lifetime_value(_lines(spark, root))
