@@ -6,8 +6,8 @@ import re
 
 import pytest
 
+from tillroll.functions.frames import spread_join
 from tillroll.llm import fingerprints
-from tillroll.llm.joins import spread_join
 from tillroll.plans.workspace import Workspace
 
 DOCS = "doc_id long, text string, near_id int"

@@ -104,3 +104,13 @@ def test_large_groups_are_split_without_losing_links(spark, monkeypatch):
 
 def test_near_copies_of_an_empty_table(spark):
     assert link_near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_thousands_of_near_copies_in_one_group(spark):
+    # Made-up texts for the test: each differs from the first in one word, so most are
+    # linked only through it, whichever of them has the smallest set.
+    words = [f"w{i}" for i in range(60)]
+    texts = [words] + [words[: i % 58 + 1] + [f"x{i}"] + words[i % 58 + 2 :] for i in range(2500)]
+    rows = [(9000 - i, " ".join(text)) for i, text in enumerate(texts)] + [(1, " ".join(words[:30]) + " z" * 30)]
+    got = link_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).groupBy("component_id").count().collect()
+    assert sorted(map(tuple, got)) == [(1, 1), (6500, 2501)]

@@ -7,9 +7,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.frames import join_dimension
+from tillroll.functions.frames import join_dimension, spread_join
 from tillroll.llm.components import connected_components
-from tillroll.llm.joins import spread_join
 from tillroll.plans.workspace import Workspace
 
 BITS = 64

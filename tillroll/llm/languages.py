@@ -16,10 +16,6 @@ FEATURES = 1 << 15
 #: Distinct texts of each language that the classifier is fitted to, about.
 SAMPLE = 500
 UNKNOWN = "und"
-#: Evidence is measured on starts of 2**SHORTEST to 2**LONGEST characters. In shorter texts
-#: a name, key or licence line can outweigh all other words, so they are not doubted.
-SHORTEST, LONGEST = 7, 10
-
 #: Which of all characters are letters; any other character separates words.
 LETTERS = np.array([chr(c).isalpha() for c in range(0x110000)])
 
@@ -43,14 +39,14 @@ def ngram_counts(text: str) -> np.ndarray | None:
 
 class LanguageModel(NamedTuple):
     """What prediction needs: languages, inverse document frequencies, weights of each
-    language with the bias last, the temperature that calibrates probabilities, and the
-    least evidence by language and length (see ``least_evidence``)."""
+    language with the bias last, the temperature that calibrates probabilities, and what
+    the evidence for each language must reach (see ``usual_evidence``)."""
 
     languages: list[str]
     idf: np.ndarray
     weights: np.ndarray
     temperature: float
-    least: np.ndarray | None = None
+    usual: np.ndarray | None = None
 
     def weigh(self, counts: np.ndarray) -> np.ndarray:
         return self.weights[:, :-1] @ tf_idf(counts, self.idf) + self.weights[:, -1]
@@ -63,19 +59,20 @@ class LanguageModel(NamedTuple):
         best = int(np.argmax(chance))
         return self.languages[best], float(chance[best])
 
-    def evidence(self, text: str | None) -> np.ndarray | None:
-        """What speaks for each language, before calibration, times the share of the text
-        that is words; None without a letter."""
-        counts = ngram_counts(text) if text else None
-        return None if counts is None else self.weigh(counts) * (counts.sum() / (3 * len(text)))
-
     def knows(self, text: str | None) -> bool:
         """Whether a text has a letter and enough speaks for its likeliest language."""
-        found = self.evidence(text)
-        if found is None or self.least is None or len(text) < 1 << SHORTEST:
-            return found is not None
+        counts = ngram_counts(text) if text else None
+        if counts is None or self.usual is None:
+            return counts is not None
+        found = self.weigh(counts) * word_share(counts, len(text))
         best = int(np.argmax(found))
-        return bool(found[best] >= self.least[best, min(len(text).bit_length() - 1, LONGEST) - SHORTEST])
+        middle, doubt = self.usual[best]
+        return bool(found[best] >= middle / 2 - doubt / len(text) ** 0.5)
+
+
+def word_share(counts: np.ndarray, size: int) -> float:
+    """About which share of a text's characters belongs to words."""
+    return float(counts.sum() / (3 * size))
 
 
 def softmax(scores: np.ndarray, temperature: float = 1.0) -> np.ndarray:
@@ -119,25 +116,18 @@ def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
     return float(choices[int(np.argmin(loss))])
 
 
-def least_evidence(model: LanguageModel, held: list[tuple[str, int]]) -> np.ndarray:
-    """Per language and power of two of characters, the evidence below which a text is in
-    no known language: half of what 99 in 100 held-back texts, cut to that length, reach.
+def usual_evidence(evidence: np.ndarray, sizes: np.ndarray, labels: np.ndarray, languages: int) -> np.ndarray:
+    """Per language the median of held-back texts' evidence, and their doubt.
 
-    Probabilities cannot tell this: they share out certainty among the known languages,
-    so noise gets a high one too. Where held-back texts are missing or not recognised,
-    nothing is too little.
+    Evidence is what speaks for a language before calibration, times the share of words.
+    Probabilities cannot tell noise from text: they share out certainty among the known
+    languages. A text of n characters is taken for noise if its evidence is below half of
+    the median less doubt / sqrt(n), as the mean of few words strays further. The doubt is
+    twice the least under which every held-back text of any language stays.
     """
-    least = np.full((len(model.languages), LONGEST - SHORTEST + 1), -np.inf)
-    for power in range(SHORTEST, LONGEST + 1):
-        reached = [[] for _ in model.languages]
-        for text, label in held:
-            found = model.evidence(text[: 1 << power]) if len(text) >= 1 << power else None
-            if found is not None:
-                reached[label].append(found[label])
-        for label, values in enumerate(reached):
-            if values and (low := np.quantile(values, 0.01)) > 0:
-                least[label, power - SHORTEST] = low / 2
-    return least
+    middle = np.array([np.median(evidence[labels == label]) if (labels == label).any() else 0.0 for label in range(languages)])
+    doubt = 2 * max(0.0, float(((middle[labels] / 2 - evidence) * np.sqrt(sizes)).max(initial=0.0)))
+    return np.column_stack([middle, np.full(languages, doubt)])
 
 
 def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> LanguageModel:
@@ -145,7 +135,7 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
 
     Document frequencies cover all rows. The classifier is fitted to about sample distinct
     texts of each language, chosen by a hash of the text, four fifths of them for the
-    weights and one fifth for the temperature and the least evidence.
+    weights and one fifth for the temperature and the usual evidence.
     """
     known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).filter("text is not null and lang is not null")
 
@@ -182,11 +172,11 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
                 if counts is not None:
                     vector = tf_idf(counts, idf)
                     index = np.flatnonzero(vector)
-                    rows.append({"place": at, "lang": name, "at": index.astype("<u2").tobytes(), "value": vector[index].astype("<f2").tobytes(), "start": value.as_py()[: 1 << LONGEST]})
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("place", pa.int64()), ("lang", pa.string()), ("at", pa.binary()), ("value", pa.binary()), ("start", pa.string())]))
+                    rows.append({"place": at, "lang": name, "at": index.astype("<u2").tobytes(), "value": vector[index].astype("<f2").tobytes(), "size": len(value.as_py()), "share": word_share(counts, len(value.as_py()))})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("place", pa.int64()), ("lang", pa.string()), ("at", pa.binary()), ("value", pa.binary()), ("size", pa.int64()), ("share", pa.float64())]))
 
     chosen = known.filter(below).dropDuplicates(["lang", "text"]).select("text", "lang", place.alias("place"))
-    rows = sorted(chosen.mapInArrow(vectors, "place long, lang string, at binary, value binary, start string").collect())
+    rows = sorted(chosen.mapInArrow(vectors, "place long, lang string, at binary, value binary, size long, share double").collect())
     examples = [
         (np.append(np.frombuffer(row["at"], "<u2").astype(np.int64), FEATURES), np.append(np.frombuffer(row["value"], "<f2").astype(float), 1.0), languages.index(row["lang"]))
         for row in rows
@@ -196,9 +186,10 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
     fitted = [x for i, x in enumerate(examples) if i % 5]
     held = [x for i, x in enumerate(examples) if i % 5 == 0]
     weights = fit_ftrl(fitted or held, len(languages))
-    temperature = fit_temperature(np.array([weights[:, at] @ value for at, value, _ in held]), np.array([label for *_, label in held]))
-    model = LanguageModel(languages, idf, weights.astype(np.float32), temperature)
-    return model._replace(least=least_evidence(model, [(row["start"], languages.index(row["lang"])) for row in rows[::5]]))
+    scores, labels = np.array([weights[:, at] @ value for at, value, _ in held]), np.array([label for *_, label in held])
+    own = scores[np.arange(len(held)), labels] * np.array([row["share"] for row in rows[::5]])
+    usual = usual_evidence(own, np.array([row["size"] for row in rows[::5]]), labels, len(languages))
+    return LanguageModel(languages, idf, weights.astype(np.float32), fit_temperature(scores, labels), usual)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.frames import spread_join
 from tillroll.llm import tally
 from tillroll.llm.components import connected_components
 from tillroll.llm.words import WINDOW_BASE, mix, powers, split_words, windows
@@ -149,6 +150,22 @@ def link_block(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"u": pa.array(key[moved]), "v": pa.array(key[label[moved]])})
 
 
+def settled_sets(met: DataFrame, full: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """Compare the smallest set of each group of more than ``BLOCK`` sets with all others:
+    links (u, v) within the group of host."""
+    sizes = met.groupBy("host").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).filter("blocks > 1")
+    rest = met.join(sizes, "host").filter("set_key != host").select("host", "set_key", F.pmod(F.xxhash64("set_key"), "blocks").alias("block"), F.lit(1).alias("side"))
+    blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
+    first = sizes.select("host", F.col("host").alias("set_key"), blocks, F.lit(0).alias("side"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        links = link_block(table, percent)
+        return links.append_column("host", pa.repeat(table["host"][0], len(links)))
+
+    dealt = rest.union(first).join(full, "set_key")
+    return work.save(dealt.groupBy("host", "block").applyInArrow(compare, "u long, v long, host long"), "settled")
+
+
 def link_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Group documents that are linked, directly or over others, by similar shingle sets.
 
@@ -160,7 +177,8 @@ def link_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, text: s
 
     Returns key, n_shingles and component_id, the smallest key reachable over links, for
     every row. A null or blank text has no shingle and is linked with nothing. Equal sets
-    are compared once. Groups of more than ``BLOCK`` sets are split into pairs of blocks.
+    are compared once. In groups of more than ``BLOCK`` sets, all are compared with the
+    smallest one first, and what is left in pairs of blocks.
     Rows that repeat a key are judged by their own text. Null keys count as largest, and a
     group of none but null keys has a null component_id.
     """
@@ -172,13 +190,20 @@ def link_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, text: s
     tokens = full.select("set_key", F.explode("prefix0").alias("token"))
     hosts = tokens.groupBy("token").agg(F.min("set_key").alias("host"), F.count("*").alias("n")).filter("n > 1").drop("n")
     met = work.save(tokens.join(hosts, "token").select("host", "set_key").distinct(), "meetings")
-    blocks = met.groupBy("host").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    dealt = met.join(blocks, "host").withColumn("own", F.pmod(F.xxhash64("set_key", F.lit(1)), "blocks"))
-    with_each = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("with")
-    pairs = dealt.select("host", "set_key", "own", with_each).select(
-        "host", "set_key", F.least("own", "with").alias("a"), F.greatest("own", "with").alias("b"), (F.col("own") > F.col("with")).cast("int").alias("side")
-    )
+    # Sets that are linked with the smallest one of a large group need no comparison with
+    # each other, only with those that are not.
+    settled = settled_sets(met, full, percent, work)
+    inside = settled.select("host", F.col("u").alias("set_key")).union(settled.select("host", "v")).distinct().withColumn("open", F.lit(0))
+    known = met.join(inside, ["host", "set_key"], "left").fillna(1, ["open"])
+    count = lambda state: F.ceil(F.count_if(F.col("open") == state) / BLOCK)
+    blocks = known.groupBy("host").agg(count(1).alias("open_blocks"), count(0).alias("settled_blocks"))
+    place = lambda n: F.pmod(F.xxhash64("set_key", F.lit(1)), F.greatest(F.col(n), F.lit(1)))
+    own = F.when(F.col("open") == 1, place("open_blocks")).otherwise(F.col("open_blocks") + place("settled_blocks"))
+    partners = F.col("open_blocks") + F.when(F.col("open") == 1, F.col("settled_blocks")).otherwise(0)
+    dealt = known.join(blocks, "host").filter("open_blocks > 0").select("host", "set_key", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)).alias("with"))
+    pairs = dealt.select("host", "set_key", F.least("own", "with").alias("a"), F.greatest("own", "with").alias("b"), (F.col("own") > F.col("with")).cast("int").alias("side"))
     links = pairs.join(full, "set_key").groupBy("host", "a", "b").applyInArrow(lambda table: link_block(table, percent), "u long, v long")
+    links = links.union(settled.select("u", "v"))
     components = connected_components(links, work)
 
     rows = sets.select(key, "n_shingles", "set_key")
@@ -186,7 +211,7 @@ def link_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, text: s
     rows = rows.filter("set_key is not null").join(components.withColumnRenamed("node", "set_key"), "set_key", "left")
     rows = rows.select(key, "n_shingles", F.coalesce("component", "set_key").alias("root"))
     named = rows.groupBy("root").agg(F.min(key).alias("component_id"))
-    return rows.join(named, "root").select(key, "n_shingles", "component_id").union(blank)
+    return spread_join(rows, named, "root").select(key, "n_shingles", "component_id").union(blank)
 
 
 def near_copy_report(docs: DataFrame) -> DataFrame:
