@@ -61,6 +61,28 @@ def test_opaque_strings_count_only_where_few_own_them(spark):
     assert masked[9] == "é [secret] end" and masked[0] == rows[0][1]
 
 
+def test_ordinary_text_is_no_secret(spark):
+    # Made-up names and paths, and made-up keys drawn at random.
+    plain = ["org/wiki/Battle_of_Waterloo_1815", "src/components/UserProfileV2/index", "Order-Number-2019-Final-Report", "ThisIsALongClassName2Factory"]
+    rng = random.Random(6)
+    keys = ["".join(rng.choices("ABCDEFGHabcdefgh0123456789", k=32)) for _ in range(30)]
+    rows = [(i, f"see {x} there", None, f"s{i}", None) for i, x in enumerate(plain + keys)]
+    masked = {r.doc_id: r.text for r in credentials.mask_secrets(spark.createDataFrame(rows, SCHEMA), "source", "doc_id").collect()}
+    assert [masked[i] for i in range(len(plain))] == [r[1] for r in rows[: len(plain)]]
+    assert all(masked[i] == "see [secret] there" for i in range(len(plain), len(rows)))
+
+
+def test_repositories_decide_and_column_names_do_not(spark):
+    key = "Zk9Qw8Er7Ty6Ui5Op4As3"
+    docs = spark.createDataFrame([(i, key, i, 1, 2, "x") for i in range(5)], "doc_id long, text string, secrets int, _row int, row int, candidates string")
+    found = credentials.secret_candidates(docs)
+    live = lambda most: {len(r.secrets) for r in credentials.judge_by_owners(found, "row", "doc_id", most_repositories=most).collect()}
+    assert (live(5), live(4)) == ({1}, {0})
+    masked = credentials.mask_secrets(docs, "row", "doc_id")
+    assert masked.columns == docs.columns and masked.first()[1:] == ("[secret]", *masked.first()[2:])
+    assert credentials.mask_secrets(docs.limit(0), "row", "doc_id").count() == 0
+
+
 def test_masking_covers_overlapping_secrets_once(spark):
     rows = [(1, f'a token = "{"0f" * 20}" z', None, "s", None), (2, None, None, "s", None), (3, "clean", None, None, None)]
     docs = spark.createDataFrame(rows, SCHEMA)
@@ -97,6 +119,28 @@ def test_clean_documents_of_a_failing_host_stay(spark):
     assert got[100].kept and got[200].kept and not got[200].host_failed
 
 
+def test_host_rates_are_shrunk_by_the_fitted_prior(spark):
+    # Made-up hosts for the test: 60 of one page each, 20 large alike ones and a much worse one.
+    rng = random.Random(9)
+    hosts = {f"one{i}": [i == 0] for i in range(60)} | {f"large{i}": [rng.random() < 0.1 for _ in range(200)] for i in range(20)} | {"worse": [k % 3 == 0 for k in range(150)]}
+    table = spark.createDataFrame([(h, b) for h, pages in hosts.items() for b in pages], "host string, broken boolean")
+    got = {r.host: r for r in host_quality.judge_hosts(table, "host").collect()}
+    n = sum(map(len, hosts.values()))
+    mean = sum(map(sum, hosts.values())) / n
+    apart = sum(len(p) * (sum(p) / len(p) - mean) ** 2 for p in hosts.values()) - (len(hosts) - 1) * mean * (1 - mean)
+    between = apart / (n - sum(len(p) ** 2 for p in hosts.values()) / n - len(hosts) + 1)
+    weight = max(mean * (1 - mean) / min(max(between, 1e-9), mean * (1 - mean) / 2 + 1e-9) - 1, 1)
+    for host, pages in hosts.items():
+        assert abs(got[host].rate - (sum(pages) + mean * weight) / (len(pages) + weight)) < 1e-9
+    assert {h for h, r in got.items() if r.host_failed} == {"worse"}
+
+
+def test_quality_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([("a b", "h", 1, 2, 3, 4, 5)], "text string, source string, host_failed int, _words int, _hashes int, row int, broken int")
+    got = host_quality.filter_by_host(docs, "source").first()
+    assert (got["_words"], got["_hashes"], got["row"], got["broken"], got["host_failed"], got["kept"]) == (2, 3, 4, 5, False, False)
+
+
 def test_shards_are_even_and_slots_have_no_gaps(spark):
     rows = odd_texts(600)[:-1] + [(10_000 + i, "a copy " * 40, None, None, None) for i in range(400)]
     got = shards.shard_report(spark.createDataFrame(rows, SCHEMA), 8).collect()

@@ -22,6 +22,9 @@ RULES = {
 BASE_RULE = "n_words < 10 or 100 * n_repeat_words > 20 * n_words"
 
 
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
+
+
 def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add n_words, word_chars, n_symbols, n_lines (with a word), n_dup_lines (equal to an
     earlier one) and n_repeat_words (in windows of five words found more than once).
@@ -29,8 +32,7 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     Word windows are compared by 64-bit hashes within their own text. A null text has 0
     of each.
     """
-    measures = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
-    docs = docs.drop(*measures)
+    docs = docs.drop(*MEASURES)
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     split = docs.select(
@@ -65,25 +67,31 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     return placed.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("_placed")
 
 
-def judge_hosts(measured: DataFrame, host: str, most: float) -> DataFrame:
-    """Per host, whether the rate of documents that break any one rule exceeds most.
+def judge_hosts(broken: DataFrame, host: str, spread: float = 1.0) -> DataFrame:
+    """Per host rate, the share of its documents that break a rule, shrunk towards that of
+    all documents, and host_failed.
 
-    Rates are shrunk towards the mean of all hosts by a beta prior that is fitted to the
-    hosts' rates by their mean and variance, so that a host of few documents needs more
-    than one bad page to be judged by it.
+    A beta prior is fitted to the hosts: its mean is the share over all documents, its
+    variance that of the hosts' rates, weighted by size, less what chance adds. A host
+    fails if its rate, less two standard deviations of what its documents leave open, is
+    still more than spread standard deviations of the prior above the mean. So one bad page
+    cannot condemn a small host, and hosts that differ only by chance all pass.
     """
-    breaks = [F.sum(F.expr(rule).cast("long")).alias(name) for name, rule in RULES.items()]
-    hosts = measured.groupBy(host).agg(F.count("*").alias("n"), *breaks)
-    moments = hosts.agg(*[f(F.col(name) / F.col("n")).alias(f"{name}_{of}") for name in RULES for of, f in (("mean", F.avg), ("var", F.var_pop))]).first()
-    verdict = F.lit(False)
-    for name in RULES:
-        mean, var = moments[f"{name}_mean"] or 0.0, moments[f"{name}_var"] or 0.0
-        weight = max(mean * (1 - mean) / var - 1, 1.0) if var else 1.0
-        verdict |= (F.col(name) + mean * weight) / (F.col("n") + weight) > most
-    return hosts.select(host, verdict.alias("host_failed"))
-
-
-def filter_by_host(docs: DataFrame, host: str, text: str = "text", most: float = 0.5) -> DataFrame:
+    hosts = broken.groupBy(host).agg(F.count("*").alias("n"), F.count_if("broken").alias("bad"))
+    squares = F.sum(F.pow("n", F.lit(2))).alias("squares")
+    total = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.count("*").alias("hosts"), squares).first()
+    n, others = total["n"] or 1, total["hosts"] - 1
+    mean = (total["bad"] or 0) / n
+    apart = hosts.agg(F.sum(F.col("n") * F.pow(F.col("bad") / F.col("n") - mean, F.lit(2)))).first()[0] or 0.0
+    between = (apart - others * mean * (1 - mean)) / max(n - (total["squares"] or 0) / n - others, 1)
+    between = min(max(between, 1e-9), mean * (1 - mean) / 2 + 1e-9)
+    weight = max(mean * (1 - mean) / between - 1, 1.0)
+    rate = (F.col("bad") + mean * weight) / (F.col("n") + weight)
+    low = rate - 2 * F.sqrt(rate * (1 - rate) / (F.col("n") + weight + 1))
+    return hosts.select(host, rate.alias("rate"), (low > mean + spread * between**0.5).alias("host_failed"))
+
+
+def filter_by_host(docs: DataFrame, host: str, text: str = "text") -> DataFrame:
     """Measure documents, judge their hosts and decide which documents to keep.
 
     A document with under ten words, or over a fifth of its words in repeated windows,
@@ -91,11 +99,14 @@ def filter_by_host(docs: DataFrame, host: str, text: str = "text", most: float =
     clean documents stay wherever they come from. Returns the columns other than text with
     the measures, base_failed, host_failed and kept. Null hosts are judged as one host.
     """
-    measured = Workspace(docs.sparkSession, "host-quality").save(text_measures(docs, text).drop(text), "measures")
-    hosts = judge_hosts(measured, host, most).withColumnRenamed(host, "_host")
-    judged = measured.join(hosts, measured[host].eqNullSafe(hosts["_host"]), "left").drop("_host")
-    broken = F.expr(" or ".join(f"({rule})" for rule in RULES.values()))
-    return judged.withColumn("base_failed", F.expr(BASE_RULE)).withColumn("kept", ~F.col("base_failed") & ~(F.col("host_failed") & broken))
+    others = [c for c in docs.columns if c not in (text, *MEASURES, "base_failed", "host_failed", "kept")]
+    packed = docs.select(F.struct(*others).alias("row"), F.col(host).alias("host"), F.col(text).alias("text"))
+    measured = Workspace(docs.sparkSession, "host-quality").save(text_measures(packed).drop("text"), "measures")
+    measured = measured.withColumn("broken", F.expr(" or ".join(f"({rule})" for rule in RULES.values())))
+    hosts = judge_hosts(measured, "host").select(F.col("host").alias("named"), "host_failed")
+    judged = measured.join(hosts, F.col("host").eqNullSafe(F.col("named")), "left").withColumn("base_failed", F.expr(BASE_RULE))
+    kept = ~F.col("base_failed") & ~(F.col("host_failed") & F.col("broken"))
+    return judged.select("row.*", *MEASURES, "base_failed", "host_failed", kept.alias("kept"))
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
