@@ -17,8 +17,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Documents in a language that the labelled ones show.
 
     Null texts, texts without a letter and noise go, such as dumps of digits, keys or random
-    letters; so do texts in languages without a labelled document. Of texts under 128
-    characters, only those without a letter go.
+    letters; so do texts in languages without a labelled document. The shorter a text, the
+    less evidence it needs, so very short ones only go without a letter.
     """
     return languages.in_known_language(docs, languages.train_language_model(docs))
 
