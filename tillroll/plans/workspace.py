@@ -33,6 +33,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
+#: Bytes that a task gathers before it writes them out. Steps are read back soon and in
+#: full, so small groups cost little and leave the task's memory to the work itself.
+ROW_GROUP_BYTES = 16 << 20
+
+
 class Workspace:
     """A per-run folder for the written steps of one job."""
 
@@ -45,7 +50,7 @@ class Workspace:
 
     def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write a step as Parquet and return it read back from storage."""
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite").option("parquet.block.size", ROW_GROUP_BYTES)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.table_path(name))
