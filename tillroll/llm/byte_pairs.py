@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import base64
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,6 +23,8 @@ GROUP_CHARS = 1 << 19
 MEMORY = 400_000
 #: Positions of all trees that are built at once.
 POSITIONS = 1 << 16
+#: Fewer pieces than this, such as very long words, are merged one by one.
+FEW = 32
 NO_PAIR = np.iinfo(np.int64).max
 
 
@@ -99,6 +103,50 @@ class BytePairs:
             has = left >= 0
             put(rows[has], left[has], self.ranks_of(token[rows[has], left[has]], merged[has], left[has], size))
 
+    def merge_one(self, piece: bytes, size: int) -> np.ndarray:
+        """Tokens of one piece of at most size bytes, by the same tree in plain integers."""
+        pairs, ranks, tokens = memoryview(self.pair), memoryview(self.rank), self.size
+        none = int(NO_PAIR)
+        first = self.byte[np.frombuffer(piece, dtype=np.uint8)]
+        leaves = np.full(2 * size, NO_PAIR)
+        leaves[size : size + len(piece) - 1] = self.ranks_of(first[:-1], first[1:], np.arange(len(piece) - 1), size)
+        node = size
+        while node > 1:
+            leaves[node // 2 : node] = np.minimum(leaves[node : 2 * node : 2], leaves[node + 1 : 2 * node : 2])
+            node //= 2
+        tree, token = array("q", leaves.tobytes()), array("q", first.tobytes())
+        after, before = array("q", range(1, len(piece) + 1)), array("q", range(-1, len(piece) - 1))
+
+        def put(at: int, left: int, right: int) -> None:
+            """Set a leaf to its pair's rank, and the nodes above it as far as they change."""
+            value = none
+            if right >= 0:
+                pair = left * tokens + right
+                found = bisect_left(pairs, pair)
+                if found < len(pairs) and pairs[found] == pair:
+                    value = ranks[found] * size + at
+            node = at + size
+            while node and tree[node] != value:
+                tree[node] = value
+                other = tree[node ^ 1]
+                node >>= 1
+                if other < value:
+                    value = other
+
+        while tree[1] != none:
+            merged, at = divmod(tree[1], size)
+            right = after[at]
+            follow = after[right]
+            token[at], token[right], after[at] = merged, -1, follow
+            put(right, 0, -1)
+            if follow < len(token):
+                before[follow] = at
+            put(at, merged, token[follow] if follow < len(token) else -1)
+            if before[at] >= 0:
+                put(before[at], token[before[at]], merged)
+        left = np.frombuffer(token, dtype=np.int64)
+        return left[left >= 0]
+
     def learn(self, pieces: list[str]) -> None:
         """Encode pieces and remember their tokens as little-endian 32-bit integers."""
         coded = sorted(((piece.encode(), piece) for piece in pieces), key=lambda x: len(x[0]))
@@ -108,6 +156,10 @@ class BytePairs:
             end = start
             while end < len(coded) and end - start < max(1, POSITIONS // size) and len(coded[end][0]) <= size:
                 end += 1
+            if end - start < FEW:
+                self.known.update((piece, self.merge_one(code, size).astype("<u4").tobytes()) for code, piece in coded[start:end])
+                start = end
+                continue
             token = self.merge([x[0] for x in coded[start:end]], size)
             left = token >= 0
             flat = token[left].astype("<u4").tobytes()
