@@ -1,5 +1,6 @@
 """Churn models, weighted ROC curves, activity features and histograms against NumPy and hand-worked values."""
 
+import math
 from datetime import timedelta
 
 import numpy as np
@@ -143,3 +144,21 @@ def test_churn_forecast_matches_newton_fit(spark):
         assert (row.households, row.churned) == (len(y), y.sum())
         assert (row.true_pos, row.false_pos) == (((s > 0.23) & (y == 1)).sum(), ((s > 0.23) & (y == 0)).sum())
         assert row.auc == pytest.approx(((pairs > 0) + 0.5 * (pairs == 0)).mean())
+
+
+def test_comparison_of_two_full_classes(spark):
+    # Made-up values for the test: the classes overlap and differ in size.
+    rng = np.random.default_rng(11)
+    x = [rng.normal(5.0, 1.0, 40), rng.normal(5.5, 1.5, 25)]
+    rows = [(c, float(v)) for c in (0, 1) for v in x[c]]
+    got = stats.compare_by_churn(spark.createDataFrame(rows, "churn INT, f DOUBLE"), ["f"]).first()
+    dof = len(rows) - 2
+    pooled = sum((len(v) - 1) * v.var(ddof=1) for v in x) / dof
+    t = (x[0].mean() - x[1].mean()) / math.sqrt(pooled * sum(1 / len(v) for v in x))
+    # The p-value by adding up the density of Student's t between -|t| and |t|.
+    at = np.linspace(-abs(t), abs(t), 200_001)
+    scale = math.exp(math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2)) / math.sqrt(dof * math.pi)
+    p = 1 - np.trapezoid(scale * (1 + at**2 / dof) ** (-(dof + 1) / 2), at)
+    assert 0.001 < p < 0.5
+    assert (got.t_statistic, got.p_value) == (pytest.approx(t, abs=6e-5), pytest.approx(p, abs=6e-5))
+    assert got.significant == (p < 0.05)

@@ -5,8 +5,10 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tillroll.functions.frames import overall_positions
 from tillroll.operators import marketing, quality
 from tillroll.plans import jobs
+from tillroll.plans.workspace import Workspace
 from tillroll.sources.tables import read_table
 
 
@@ -73,3 +75,31 @@ def test_summary_report_gives_sizes_and_totals(spark):
     assert got["tables", "products.rows"] == read_table(spark, root, "products").count()
     assert got["transactions", "baskets"] == lines["basket_id"].nunique()
     assert abs(got["transactions", "total_sales"] - lines["sales_value"].sum()) < 0.01
+
+
+def test_feature_table_reads_the_lines_once(spark, monkeypatch):
+    saved, save = [], Workspace.save
+
+    def watch(self, df, name, *args):
+        saved.append((name, _plan(df).count("FileScan parquet"), any("transaction_lines" in f for f in df.inputFiles())))
+        return save(self, df, name, *args)
+
+    monkeypatch.setattr(Workspace, "save", watch)
+    jobs.churn_feature_table(spark, data_dir("sf0.001"))
+    assert [(name, scans) for name, scans, lines in saved if lines] == [("household_totals", 1)]
+    assert saved[-1][0] == "features"
+
+
+def test_no_task_ranks_all_coupons_or_products(spark):
+    for name in ("coupon_performance", "frequent_products"):
+        plan = getattr(jobs, name)(spark, data_dir("sf0.01"))._jdf.queryExecution().sparkPlan().toString()
+        numbering = [ln for ln in plan.splitlines() if "Window [row_number()" in ln]
+        assert numbering and all("windowspecdefinition(_range" in ln for ln in numbering)
+
+
+def test_positions_over_many_ranges(spark, tmp_path):
+    values = spark.range(5000).select("id", (F.col("id") % 7).alias("v")).repartition(5)
+    ranked = overall_positions(values, [F.col("v").desc(), F.col("id")], "place", Workspace(spark, "test", str(tmp_path)).save)
+    wanted = sorted(range(5000), key=lambda i: (-(i % 7), i))
+    assert [r.id for r in ranked.orderBy("place").collect()] == wanted
+    assert [r.place for r in ranked.select("place").orderBy("place").collect()] == list(range(1, 5001))

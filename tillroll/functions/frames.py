@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -143,6 +143,22 @@ def ordered_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Colu
     )
 
 
+def overall_positions(df: DataFrame, order: Sequence[Column], name: str, save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Add the 1-based position of every row in an order without ties, in no single task.
+
+    Rows are dealt into ranges of the order and written by ``save(df, name)``, which fixes
+    the range of each. They are numbered within their range, after the rows of all earlier
+    ranges; those counts are one row a range.
+    """
+    dealt = save(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), name)
+    counts = dealt.groupBy("_range").agg(F.count(F.lit(1)).alias("_k"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_k").over(earlier), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("_range").orderBy(*order)
+    placed = dealt.join(F.broadcast(offsets), "_range")
+    return placed.withColumn(name, F.col("_off") + F.row_number().over(within)).drop("_range", "_off")
+
+
 def value_positions(df: DataFrame, keys: Sequence[str], value: str, buckets: int = 64) -> DataFrame:
     """Per group and distinct non-null value ``_v``: its rows ``_c``, the position ``_last``
     of the last of them in ascending order, and the rows ``_n`` of the group.

@@ -7,11 +7,13 @@ square of the pruned basket width, never with all pairs of all items.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import cents, pct, ratio
-from tillroll.functions.frames import join_dimension
+from tillroll.functions.frames import join_dimension, overall_positions
 
 
 def basket_items(merch: DataFrame, item: str) -> DataFrame:
@@ -111,24 +113,34 @@ def association_rules(
     )
 
 
-def frequent_products(merch: DataFrame, products: DataFrame, min_baskets: int = 100) -> DataFrame:
-    """Products in at least min_baskets distinct baskets, ranked, with attributes."""
-    counts = (
+def product_baskets(merch: DataFrame, min_baskets: int = 100) -> DataFrame:
+    """Products in at least min_baskets distinct baskets, with their baskets."""
+    return (
         merch.select("product_id", "basket_id")
         .distinct()
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("baskets"))
         .filter(F.col("baskets") >= min_baskets)
     )
+
+
+def _most_baskets() -> list[Column]:
+    return [F.col("baskets").desc(), F.col("product_id")]
+
+
+def frequent_products(
+    merch: DataFrame, products: DataFrame, save: Callable[[DataFrame, str], DataFrame], min_baskets: int = 100
+) -> DataFrame:
+    """Products in at least min_baskets distinct baskets, ranked, with attributes."""
+    ranked = overall_positions(product_baskets(merch, min_baskets), _most_baskets(), "basket_rank", save)
     attrs = products.select("product_id", "product_category", "department", "brand")
-    order = [F.col("baskets").desc(), F.col("product_id")]
-    return join_dimension(counts, attrs, "product_id", "left").select(
+    return join_dimension(ranked, attrs, "product_id", "left").select(
         "product_id",
         F.col("baskets").cast("long"),
         "product_category",
         "department",
         "brand",
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("basket_rank"),
+        F.col("basket_rank").cast("int"),
     )
 
 
@@ -136,8 +148,9 @@ def product_pairs(
     merch: DataFrame, products: DataFrame, top: int = 50, min_baskets: int = 100, min_pairs: int = 10
 ) -> DataFrame:
     """Unordered pairs among the top frequent products with co-occurrence >= min_pairs."""
-    frequent = frequent_products(merch, products, min_baskets).filter(F.col("basket_rank") <= top)
-    top_ids = F.broadcast(frequent.select("product_id", "baskets", "product_category"))
+    frequent = product_baskets(merch, min_baskets).orderBy(*_most_baskets()).limit(top)
+    categories = products.select("product_id", "product_category")
+    top_ids = F.broadcast(join_dimension(frequent, categories, "product_id", "left"))
     held = merch.select("basket_id", "product_id").distinct().join(top_ids.select("product_id"), "product_id", "left_semi")
     n = held.select("basket_id").distinct().agg(F.count(F.lit(1)).alias("_n"))
     a = held.select("basket_id", F.col("product_id").alias("product_1"))

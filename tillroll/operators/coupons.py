@@ -6,11 +6,13 @@ anything is joined to the coupon-product rows; the join never multiplies events.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import half_even, pct, ratio
-from tillroll.functions.frames import cross_all, distinct_count, join_dimension, top_within
+from tillroll.functions.frames import cross_all, distinct_count, join_dimension, overall_positions, top_within
 
 
 def coupon_coverage(coupons: DataFrame) -> DataFrame:
@@ -56,14 +58,14 @@ def product_coupon_drilldown(coupons: DataFrame, redemptions: DataFrame, product
     pid = F.broadcast(product.select("product_id"))
     mine = coupons.join(pid, "product_id", "left_semi")
     own = mine.agg(F.count(F.lit(1)).alias("coupon_rows"), F.count_distinct("coupon_upc").alias("coupons"))
-    upcs = F.broadcast(mine.select("coupon_upc").distinct())
-    red = redemptions.join(upcs, "coupon_upc", "left_semi").agg(
+    upcs = mine.select("coupon_upc").distinct()
+    red = join_dimension(redemptions, upcs, "coupon_upc", "left_semi").agg(
         F.count(F.lit(1)).alias("redemptions"),
         F.count_distinct("coupon_upc").alias("redeemed_coupons"),
         F.count_distinct("household_id").alias("households"),
     )
     related = (
-        coupons.join(upcs, "coupon_upc", "left_semi")
+        join_dimension(coupons, upcs, "coupon_upc", "left_semi")
         .join(pid.withColumnRenamed("product_id", "_self"), F.col("product_id") == F.col("_self"), "left_anti")
         .agg(F.count_distinct("product_id").alias("related_products"))
     )
@@ -97,21 +99,25 @@ def redemption_join_fanout(redemptions: DataFrame, coupons: DataFrame) -> DataFr
 
 
 def coupon_performance(coupons: DataFrame, redemptions: DataFrame) -> DataFrame:
-    """Per coupon: products covered, first campaign, redemptions (0 if none), rank."""
+    """Per coupon: products covered, first campaign, redemptions (0 if none)."""
     per_coupon = coupons.groupBy("coupon_upc").agg(
         F.count_distinct("product_id").cast("long").alias("products_covered"),
         F.min("campaign_id").alias("first_campaign"),
     )
     red = redemptions.groupBy("coupon_upc").agg(F.count(F.lit(1)).alias("_red"))
-    out = per_coupon.join(red, "coupon_upc", "left").withColumn(
-        "redemptions", F.coalesce(F.col("_red"), F.lit(0)).cast("long")
-    )
-    rank = F.row_number().over(Window.orderBy(F.col("redemptions").desc(), F.col("coupon_upc")))
-    return out.select(
-        "coupon_upc", "products_covered", "first_campaign", "redemptions", rank.cast("int").alias("redemption_rank")
+    redemptions_or_none = F.coalesce(F.col("_red"), F.lit(0)).cast("long").alias("redemptions")
+    return per_coupon.join(red, "coupon_upc", "left").select(
+        "coupon_upc", "products_covered", "first_campaign", redemptions_or_none
     )
 
 
+def rank_coupons(performance: DataFrame, save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Add redemption_rank, the coupon's place by redemptions, ties by coupon_upc."""
+    order = [F.col("redemptions").desc(), F.col("coupon_upc")]
+    ranked = overall_positions(performance, order, "redemption_rank", save)
+    return ranked.withColumn("redemption_rank", F.col("redemption_rank").cast("int"))
+
+
 def coupon_redemption_stats(performance: DataFrame) -> DataFrame:
     """Share of coupons redeemed, and the spread of redemptions among redeemed coupons."""
     r = F.col("redemptions")
@@ -169,18 +175,13 @@ def product_coupon_success(coupons: DataFrame, redemptions: DataFrame, min_types
 
 def coupon_success_tiers(success: DataFrame, top: int = 5) -> DataFrame:
     """The top products by coupon count per tier, with tier sizes and the count below 75."""
-    w = Window.partitionBy("tier")
-    everything = Window.partitionBy()
-    counted = success.select(
-        "tier",
-        "product_id",
-        "total_coupons",
-        "success_rate",
-        F.count(F.lit(1)).over(w).cast("long").alias("tier_products"),
-        F.count_if(F.col("success_rate") < 75).over(everything).cast("long").alias("below_75"),
+    # One row for each of the four tiers.
+    sizes = success.groupBy("tier").agg(
+        F.count(F.lit(1)).cast("long").alias("tier_products"), F.count_if(F.col("success_rate") < 75).alias("_below")
     )
-    ranked = top_within(counted, ["tier"], [F.col("total_coupons").desc(), F.col("product_id")], top, "position")
-    return ranked.select(
+    sizes = sizes.withColumn("below_75", F.sum("_below").over(Window.partitionBy()).cast("long"))
+    ranked = top_within(success, ["tier"], [F.col("total_coupons").desc(), F.col("product_id")], top, "position")
+    return ranked.join(F.broadcast(sizes), "tier").select(
         "tier",
         F.col("position").cast("int"),
         "product_id",

@@ -30,6 +30,12 @@ def end_time(lines: DataFrame) -> Column:
 def churn_labels(lines: DataFrame, threshold_days: int = 21) -> DataFrame:
     """Last purchase, whole days since it up to the end of the data, and the churn flag."""
     last = lines.groupBy("household_id").agg(F.max(TS).alias("last_purchase"))
+    return churn_by_last_purchase(last, threshold_days)
+
+
+def churn_by_last_purchase(households: DataFrame, threshold_days: int = 21) -> DataFrame:
+    """``churn_labels`` from one row per household with its last_purchase."""
+    last = households.select("household_id", "last_purchase")
     end = last.agg(F.max("last_purchase").alias("_end"))
     days = whole_days(F.col("last_purchase"), F.col("_end"))
     return (
@@ -95,26 +101,37 @@ def apply_split(df: DataFrame, split: DataFrame, which: str | None = None) -> Da
     return df.join(tags, "household_id", "inner")
 
 
-def basket_totals(lines: DataFrame) -> DataFrame:
-    """Per (household, basket): sales in cents and line count."""
-    return lines.groupBy("household_id", "basket_id").agg(
-        F.sum(cents("sales_value")).alias("_cents"), F.count(F.lit(1)).alias("_lines")
+def household_totals(lines: DataFrame) -> DataFrame:
+    """Per household: last purchase, sales in cents, lines and baskets, in one pass.
+
+    The churn label, the split and the spend features all follow from these rows.
+    """
+    baskets = lines.groupBy("household_id", "basket_id").agg(
+        F.max(TS).alias("last_purchase"),
+        F.sum(cents("sales_value")).alias("sales_cents"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    return baskets.groupBy("household_id").agg(
+        F.max("last_purchase").alias("last_purchase"),
+        F.sum("sales_cents").alias("sales_cents"),
+        F.sum("lines").alias("lines"),
+        F.count(F.lit(1)).alias("baskets"),
     )
 
 
 def household_spend_features(lines: DataFrame) -> DataFrame:
     """Total spend, line count, baskets and mean basket value per household."""
-    per_household = basket_totals(lines).groupBy("household_id").agg(
-        F.sum("_cents").alias("_cents"),
-        F.sum("_lines").alias("transaction_frequency"),
-        F.count(F.lit(1)).alias("baskets"),
-    )
-    return per_household.select(
+    return spend_from_totals(household_totals(lines))
+
+
+def spend_from_totals(totals: DataFrame) -> DataFrame:
+    """``household_spend_features`` from the rows of ``household_totals``."""
+    return totals.select(
         "household_id",
-        dollars("_cents").alias("total_spend"),
-        F.col("transaction_frequency").cast("long"),
+        dollars("sales_cents").alias("total_spend"),
+        F.col("lines").cast("long").alias("transaction_frequency"),
         F.col("baskets").cast("long"),
-        (F.col("_cents") / F.col("baskets") / F.lit(100.0)).alias("average_basket_size"),
+        (F.col("sales_cents") / F.col("baskets") / F.lit(100.0)).alias("average_basket_size"),
     )
 
 

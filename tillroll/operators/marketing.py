@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import cents, pct
-from tillroll.functions.frames import cross_all, distinct_count, inline_rows
+from tillroll.functions.frames import cross_all, distinct_count, inline_rows, join_dimension
 
 
 def campaign_participation(campaigns: DataFrame, demographics: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def campaign_reach(campaigns: DataFrame) -> DataFrame:
 
 def campaign_type_reach(campaigns: DataFrame, descriptions: DataFrame) -> DataFrame:
     """Distinct households and campaigns per campaign type, and their ratio."""
-    typed = campaigns.join(F.broadcast(descriptions.select("campaign_id", "campaign_type")), "campaign_id")
+    typed = join_dimension(campaigns, descriptions.select("campaign_id", "campaign_type"), "campaign_id", "inner")
     per = typed.groupBy("campaign_type").agg(
         F.count_distinct("household_id").cast("long").alias("households"),
         F.count_distinct("campaign_id").cast("long").alias("campaigns"),

@@ -146,23 +146,21 @@ KEY_COLUMNS: dict[str, tuple[str, ...]] = {
 def key_cardinality(
     tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]] = KEY_COLUMNS
 ) -> DataFrame:
-    """Exact distinct non-null values, null rows and rows of every key column."""
+    """Exact distinct non-null values, null rows and rows of every key column.
+
+    Each column is read and counted by itself. An empty table gives zeros.
+    """
     parts = []
     for name, cols in columns.items():
-        df = tables[name]
-        long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
-            [], list(cols), "column_name", "value"
-        )
-        per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_k"))
-        parts.append(
-            per_value.groupBy("column_name").agg(
-                F.count(F.col("value")).cast("long").alias("distinct_values"),
-                F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_k"))), F.lit(0))
-                .cast("long")
-                .alias("null_rows"),
-                F.sum("_k").cast("long").alias("rows"),
-            ).select(F.lit(name).alias("table_name"), "column_name", "distinct_values", "null_rows", "rows")
-        )
+        for c in cols:
+            per_value = tables[name].groupBy(F.col(c).alias("_v")).agg(F.count(F.lit(1)).alias("_k"))
+            nulls = F.sum(F.when(F.col("_v").isNull(), F.col("_k")))
+            counts = per_value.agg(
+                F.count("_v").cast("long").alias("distinct_values"),
+                F.coalesce(nulls, F.lit(0)).cast("long").alias("null_rows"),
+                F.coalesce(F.sum("_k"), F.lit(0)).cast("long").alias("rows"),
+            )
+            parts.append(counts.select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "*"))
     return _union(parts)
 
 

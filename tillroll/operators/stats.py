@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import half_even, pct, ratio
-from tillroll.functions.frames import exact_percentiles, long_features, ordered_positions, with_value_buckets
+from tillroll.functions.frames import exact_percentiles, inline_rows, long_features, ordered_positions, with_value_buckets
 
 SPLITS = ("all", "train", "valid", "test")
 
@@ -394,20 +394,22 @@ def continuous_mutual_information(
         "feature", F.col("_id").alias("household_id"), F.greatest(F.col("_hi") - F.col("_lo"), F.lit(1)).alias("_m")
     )
     joined = with_r.join(m, ["feature", "household_id"])
-    n = joined.groupBy("feature").agg(F.count(F.lit(1)).alias("_n"))
-    terms = joined.join(F.broadcast(n), "feature").select(
+    # psi(n) + mean psi(k) - mean psi(n_y) - mean psi(m), each digamma worked out once per count.
+    counts = joined.groupBy("feature", "_k", "_ny", "_m").agg(F.count(F.lit(1)).alias("_c"))
+    used = counts.select(
         "feature",
-        _digamma(F.col("_n")).alias("_psi_n"),
-        _digamma(F.col("_k")).alias("_psi_k"),
-        _digamma(F.col("_ny")).alias("_psi_ny"),
-        _digamma(F.col("_m")).alias("_psi_m"),
+        inline_rows(
+            F.struct(F.col("_k").cast("long").alias("_a"), F.col("_c").alias("_w"), F.col("_c").alias("_rows")),
+            F.struct(F.col("_ny").cast("long").alias("_a"), (-F.col("_c")).alias("_w"), F.lit(0).cast("long").alias("_rows")),
+            F.struct(F.col("_m").cast("long").alias("_a"), (-F.col("_c")).alias("_w"), F.lit(0).cast("long").alias("_rows")),
+        ),
     )
-    mi = terms.groupBy("feature").agg(
-        F.greatest(
-            F.lit(0.0),
-            F.first("_psi_n") + F.avg("_psi_k") - F.avg("_psi_ny") - F.avg("_psi_m"),
-        ).alias("mutual_information")
+    terms = used.groupBy("feature", "_a").agg(F.sum("_w").alias("_w"), F.sum("_rows").alias("_rows"))
+    means = terms.select("feature", "_rows", (F.col("_w") * _digamma(F.col("_a"))).alias("_t")).groupBy("feature").agg(
+        F.sum("_rows").alias("_n"), F.sum("_t").alias("_t")
     )
+    information = _digamma(F.col("_n")) + F.col("_t") / F.col("_n")
+    mi = means.select("feature", F.greatest(F.lit(0.0), information).alias("mutual_information"))
     rank = F.row_number().over(Window.orderBy(F.col("mutual_information").desc(), F.col("feature")))
     return mi.withColumn("mi_rank", rank.cast("int"))
 
@@ -485,7 +487,8 @@ def density_curves(labelled: DataFrame, features: Sequence[str], points: int = 2
     ).withColumn("x", F.col("_start") + (F.col("point") - 1) * (F.col("_stop") - F.col("_start")) / F.lit(float(points - 1)))
     # Equal values contribute equally, so each distinct value enters once with its count.
     distinct_values = long.groupBy("feature", "churn", "value").agg(F.count(F.lit(1)).alias("_w"))
-    pairs = grid.join(distinct_values, ["feature", "churn"])
+    # The grid has `points` rows for each feature and class, whatever the number of households.
+    pairs = distinct_values.join(F.broadcast(grid), ["feature", "churn"])
     z = (F.col("x") - F.col("value")) / F.col("bandwidth")
     phi = F.col("_w") * F.exp(-0.5 * z * z) / F.lit((2 * 3.141592653589793) ** 0.5)
     return pairs.groupBy("feature", "churn", "point", "x", "bandwidth", "_n").agg(F.sum(phi).alias("_s")).select(
@@ -519,6 +522,27 @@ def box_stats(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+#: Quantile ranges that the values of a feature are dealt into, and equal steps within each.
+RANGES, STEPS = 64, 64
+
+
+def summed_points(long: DataFrame) -> DataFrame:
+    """Points (feature, _x, _y) drawn together where they nearly coincide.
+
+    Returns one row per feature, narrow value range and _y, with the mean _x and the number
+    _n of its points: at most ``RANGES * STEPS`` rows per feature and distinct _y.
+    """
+    probs = [i / RANGES for i in range(RANGES + 1)]
+    edges = long.groupBy("feature").agg(F.percentile_approx("_x", probs, 10000).alias("_edges"))
+    reached = F.size(F.filter("_edges", lambda e: e <= F.col("_x")))
+    placed = long.join(F.broadcast(edges), "feature").withColumn("_range", F.least(F.greatest(reached, F.lit(1)), F.lit(RANGES)))
+    low, high = F.element_at("_edges", F.col("_range")), F.element_at("_edges", F.col("_range") + 1)
+    step = F.floor(F.coalesce(F.try_divide((F.col("_x") - low) * STEPS, high - low), F.lit(0.0)))
+    step = F.least(F.greatest(step, F.lit(0)), F.lit(STEPS - 1))
+    summed = placed.groupBy("feature", "_range", step.alias("_step"), "_y").agg(F.avg("_x").alias("_x"), F.count(F.lit(1)).alias("_n"))
+    return summed.select("feature", "_x", "_y", "_n")
+
+
 def lowess_curves(
     labelled: DataFrame,
     features: Sequence[str],
@@ -533,12 +557,16 @@ def lowess_curves(
     At each grid point the bandwidth is the frac-quantile of distances to the data,
     weights are tricube, and each of the robustness passes reweights the data by the
     bisquare of its residual, the fit at a data point interpolated from the grid.
-    ``persist(df, name)`` writes a pass's weights and returns them read back, so each
-    pass starts from stored weights instead of recomputing all earlier passes.
+    Households are first summed by narrow value ranges (``summed_points``), so that the fits
+    cost the same however many there are; target should have few distinct values.
+    ``persist(df, name)`` writes the summed points with a pass's weights and returns them
+    read back, so each pass starts from stored weights.
     """
+    keep = persist if persist is not None else (lambda df, name: df)
     long = long_features(labelled, [target], features).filter(F.col("value").isNotNull()).select(
         "feature", F.col("value").alias("_x"), F.col(target).cast("double").alias("_y")
     )
+    data = keep(summed_points(long).withColumn("_robust", F.lit(1.0)), "lowess_points")
     # Points at quantiles, so that a long tail does not take them from where the data lie.
     probs = [i / (points - 1) for i in range(points)]
     grid = (
@@ -547,24 +575,13 @@ def lowess_curves(
         .select("feature", F.posexplode("_at").alias("point", "x"))
         .withColumn("point", F.col("point") + 1)
     )
-    pairs = F.broadcast(grid.select("feature", "point", "x")).join(long, "feature")
     dist = F.abs(F.col("_x") - F.col("x"))
-    bw = pairs.groupBy("feature", "point").agg(F.percentile_approx(dist, frac, 10000).alias("_h"))
-    base = pairs.join(F.broadcast(bw), ["feature", "point"]).withColumn(
-        "_w",
-        F.when(F.col("_h") > 0, F.pow(F.greatest(F.lit(0.0), 1 - F.pow(F.try_divide(dist, F.col("_h")), 3)), 3))
-        .when(dist == 0, 1.0)
-        .otherwise(0.0),
-    )
-    base = base.select("feature", "point", "x", "_x", "_y", "_w")
-    if persist is not None:
-        base = persist(base, "lowess_base")
-    robust = F.lit(1.0)
-    fit = None
+    widths = data.join(F.broadcast(grid), "feature").groupBy("feature", "point", "x").agg(F.percentile(dist, frac, F.col("_n")).alias("_h"))
+    grid = keep(widths, "lowess_grid")
+    near = F.when(F.col("_h") > 0, F.pow(F.greatest(F.lit(0.0), 1 - F.pow(F.try_divide(dist, F.col("_h")), 3)), 3))
+    w = near.otherwise((dist == 0).cast("double")) * F.col("_n") * F.col("_robust")
     for step in range(iterations + 1):
-        weighted = base if step == 0 else base.join(robust_weights, ["feature", "_x", "_y"], "left")
-        w = F.col("_w") * (F.lit(1.0) if step == 0 else F.coalesce(F.col("_rw"), F.lit(0.0)))
-        sums = weighted.groupBy("feature", "point", "x").agg(
+        sums = data.join(F.broadcast(grid), "feature").groupBy("feature", "point", "x").agg(
             F.sum(w).alias("_s0"),
             F.sum(w * F.col("_x")).alias("_sx"),
             F.sum(w * F.col("_y")).alias("_sy"),
@@ -580,24 +597,17 @@ def lowess_curves(
         if step == iterations:
             break
         curve = fit.groupBy("feature").agg(F.array_sort(F.collect_list(F.struct("point", "x", "fitted"))).alias("_c"))
-        with_fit = long.join(F.broadcast(curve), "feature")
         reached = F.size(F.filter("_c", lambda p: p["x"] <= F.col("_x")))
         pos = F.least(F.greatest(reached, F.lit(1)), F.lit(points - 1))
         left = F.element_at("_c", pos)
         right = F.element_at("_c", pos + 1)
         t = F.coalesce(F.try_divide(F.col("_x") - left["x"], right["x"] - left["x"]), F.lit(0.0))
         at_x = left["fitted"] + t * (F.coalesce(right["fitted"], left["fitted"]) - left["fitted"])
-        resid = with_fit.select("feature", "_x", "_y", (F.col("_y") - at_x).alias("_res"))
-        scale = resid.groupBy("feature").agg(F.percentile_approx(F.abs(F.col("_res")), 0.5, 10000).alias("_s"))
+        off = data.join(F.broadcast(curve), "feature").select("feature", "_x", "_y", "_n", (F.col("_y") - at_x).alias("_res"))
+        scale = off.groupBy("feature").agg(F.percentile(F.abs("_res"), 0.5, F.col("_n")).alias("_s"))
         u = F.try_divide(F.col("_res"), 6 * F.col("_s"))
-        robust_weights = (
-            resid.join(F.broadcast(scale), "feature")
-            .select("feature", "_x", "_y", F.when(F.col("_s") > 1e-12, F.pow(F.greatest(F.lit(0.0), 1 - u * u), 2)).otherwise(1.0).alias("_rw"))
-            .groupBy("feature", "_x", "_y")
-            .agg(F.avg("_rw").alias("_rw"))
-        )
-        if persist is not None:
-            robust_weights = persist(robust_weights, f"lowess_weights_{step}")
+        bisquare = F.when(F.col("_s") > 1e-12, F.pow(F.greatest(F.lit(0.0), 1 - u * u), 2)).otherwise(1.0)
+        data = keep(off.join(F.broadcast(scale), "feature").select("feature", "_x", "_y", "_n", bisquare.alias("_robust")), f"lowess_weights_{step}")
     return fit.select("feature", F.col("point").cast("int"), "x", "fitted")
 
 

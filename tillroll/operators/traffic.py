@@ -233,26 +233,39 @@ def traffic_by_period(trips: DataFrame) -> DataFrame:
 
 def basket_profile_by_time(trips: DataFrame) -> DataFrame:
     """Mean and median trip value, items and products by weekday and daypart, and
-    means by each alone, from one cube aggregation without its grand-total row."""
-    cell = F.grouping_id() == 0
+    means by each alone.
 
-    def median(c: str):
-        return F.when(cell, F.percentile(c, 0.5))
-
-    out = (
+    Trips are summed once per weekday and daypart; the totals add up those cells.
+    """
+    counted = ["total_items", "unique_products"]
+    cells = (
         trips.withColumn("daypart", daypart(F.col("hour")))
-        .cube("weekday", "daypart")
+        .groupBy("weekday", "daypart")
         .agg(
-            F.grouping_id().alias("_gid"),
-            F.count(F.lit(1)).cast("long").alias("trips"),
-            (F.sum(cents("trip_value")) / F.count(F.lit(1)) / F.lit(100.0)).alias("mean_value"),
-            median("trip_value").alias("median_value"),
-            F.avg("total_items").alias("mean_items"),
-            median("total_items").alias("median_items"),
-            F.avg("unique_products").alias("mean_products"),
-            median("unique_products").alias("median_products"),
+            F.count(F.lit(1)).alias("_trips"),
+            F.sum(cents("trip_value")).alias("_cents"),
+            *[F.sum(c).alias(f"_sum_{c}") for c in counted],
+            *[F.count(c).alias(f"_n_{c}") for c in counted],
+            *[F.percentile(c, 0.5).alias(f"_median_{c}") for c in ("trip_value", *counted)],
         )
     )
+
+    def mean(c: str):
+        return F.try_divide(F.sum(f"_sum_{c}").cast("double"), F.sum(f"_n_{c}"))
+
+    def median(c: str):
+        return F.when(F.grouping_id() == 0, F.max(f"_median_{c}"))
+
+    out = cells.cube("weekday", "daypart").agg(
+        F.grouping_id().alias("_gid"),
+        F.sum("_trips").cast("long").alias("trips"),
+        (F.sum("_cents") / F.sum("_trips") / F.lit(100.0)).alias("mean_value"),
+        median("trip_value").alias("median_value"),
+        mean("total_items").alias("mean_items"),
+        median("total_items").alias("median_items"),
+        mean("unique_products").alias("mean_products"),
+        median("unique_products").alias("median_products"),
+    )
     return out.filter(F.col("_gid") != 3).select(
         F.col("weekday").cast("int"),
         "daypart",

@@ -120,15 +120,18 @@ def household_spend_features(spark: SparkSession, root: str) -> DataFrame:
     return feat.household_spend_features(_lines(spark, root))
 
 
-def _feature_table(lines: DataFrame) -> DataFrame:
+def _feature_table(spark: SparkSession, root: str, ws: Workspace) -> DataFrame:
+    """The feature table from written household totals, so that the lines are read once."""
+    totals = ws.save(feat.household_totals(_lines(spark, root)), "household_totals")
     return feat.churn_feature_table(
-        feat.churn_labels(lines), feat.household_split(lines), feat.household_spend_features(lines)
+        feat.churn_by_last_purchase(totals), feat.household_split(totals), feat.spend_from_totals(totals)
     )
 
 
 def churn_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """One modelling row per household with split, label and raw and log features."""
-    return Workspace(spark, "churn_feature_table").save(_feature_table(_lines(spark, root)), "features")
+    ws = Workspace(spark, "churn_feature_table")
+    return ws.save(_feature_table(spark, root, ws), "features")
 
 
 def campaign_targeting(spark: SparkSession, root: str) -> DataFrame:
@@ -257,8 +260,9 @@ def _labelled_train(lines: DataFrame) -> DataFrame:
     return feat.apply_split(feat.churn_labels(lines), feat.household_split(lines), "train")
 
 
-def _train_features(lines: DataFrame) -> DataFrame:
-    return _feature_table(lines).filter(F.col("split") == "train")
+def _train_features(spark: SparkSession, root: str, ws: Workspace) -> DataFrame:
+    """The feature table's train households, written for the steps that follow."""
+    return ws.save(_feature_table(spark, root, ws).filter(F.col("split") == "train"), "train_features")
 
 
 def churn_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -308,7 +312,7 @@ def product_features_by_churn(spark: SparkSession, root: str) -> DataFrame:
 
 def compare_features_by_churn(spark: SparkSession, root: str) -> DataFrame:
     """Class statistics and pooled t-test of the log spend features."""
-    train = Workspace(spark, "compare_features_by_churn").save(_train_features(_lines(spark, root)), "households")
+    train = _train_features(spark, root, Workspace(spark, "compare_features_by_churn"))
     return stats.compare_by_churn(train, feat.LOG_SPEND_FEATURES)
 
 
@@ -357,10 +361,9 @@ def _with_trends(frame: DataFrame, lines: DataFrame) -> DataFrame:
 def continuous_mutual_information(spark: SparkSession, root: str) -> DataFrame:
     """Raw, log and trend features of train households ranked by nearest-neighbour
     mutual information with churn (k = 3)."""
-    lines = _lines(spark, root)
-    frame = _with_trends(_train_features(lines), lines)
-    cols = feat.SPEND_FEATURES + feat.LOG_SPEND_FEATURES + TREND_FEATURES
     ws = Workspace(spark, "continuous_mutual_information")
+    frame = _with_trends(_train_features(spark, root, ws), _lines(spark, root))
+    cols = feat.SPEND_FEATURES + feat.LOG_SPEND_FEATURES + TREND_FEATURES
     return stats.continuous_mutual_information(ws.save(frame, "households"), cols, k=3, persist=ws.save)
 
 
@@ -374,33 +377,32 @@ def churn_trend_information(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_histograms(spark: SparkSession, root: str) -> DataFrame:
     """Thirty-bin histograms of the log spend features per churn class."""
-    train = Workspace(spark, "feature_histograms").save(_train_features(_lines(spark, root)), "households")
+    train = _train_features(spark, root, Workspace(spark, "feature_histograms"))
     return stats.histograms(spark, train, feat.LOG_SPEND_FEATURES, 30)
 
 
 def density_curves(spark: SparkSession, root: str) -> DataFrame:
     """Kernel densities of the log spend features per churn class."""
-    train = Workspace(spark, "density_curves").save(_train_features(_lines(spark, root)), "households")
+    train = _train_features(spark, root, Workspace(spark, "density_curves"))
     return stats.density_curves(train, feat.LOG_SPEND_FEATURES, 200)
 
 
 def box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Quartiles, whiskers and outliers of the log spend features per churn class."""
-    train = Workspace(spark, "box_stats").save(_train_features(_lines(spark, root)), "households")
+    train = _train_features(spark, root, Workspace(spark, "box_stats"))
     return stats.box_stats(train, feat.LOG_SPEND_FEATURES)
 
 
 def lowess_curves(spark: SparkSession, root: str) -> DataFrame:
     """Robust local fits of churn on each household feature of train households."""
-    lines = _lines(spark, root)
     ws = Workspace(spark, "lowess_curves")
-    frame = ws.save(_with_trends(_train_features(lines), lines), "features")
+    frame = ws.save(_with_trends(_train_features(spark, root, ws), _lines(spark, root)), "features")
     return stats.lowess_curves(frame, feat.LOG_SPEND_FEATURES + TREND_FEATURES, persist=ws.save)
 
 
 def logistic_curves(spark: SparkSession, root: str) -> DataFrame:
     """One-feature logistic fits of churn per log spend feature."""
-    train = Workspace(spark, "logistic_curves").save(_train_features(_lines(spark, root)), "train_features")
+    train = _train_features(spark, root, Workspace(spark, "logistic_curves"))
     return model.logistic_curves(spark, train, feat.LOG_SPEND_FEATURES)
 
 
@@ -408,10 +410,7 @@ def logistic_curves(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _model_inputs(spark: SparkSession, root: str, ws: Workspace) -> DataFrame:
-    lines = _lines(spark, root)
-    labels = ws.save(feat.churn_labels(lines), "labels")
-    split = ws.save(feat.household_split(lines), "split")
-    table = feat.churn_feature_table(labels, split, feat.household_spend_features(lines))
+    table = _feature_table(spark, root, ws)
     complete = F.lit(True)
     for c in feat.LOG_SPEND_FEATURES:
         complete = complete & F.col(c).isNotNull()
@@ -659,7 +658,8 @@ def department_association_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def frequent_products(spark: SparkSession, root: str) -> DataFrame:
     """Products in at least 100 merchandise baskets, ranked."""
-    return baskets.frequent_products(_merch(spark, root), _t(spark, root, "products"), 100)
+    ws = Workspace(spark, "frequent_products")
+    return baskets.frequent_products(_merch(spark, root), _t(spark, root, "products"), ws.save, 100)
 
 
 def product_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -712,16 +712,18 @@ def redemption_join_fanout(spark: SparkSession, root: str) -> DataFrame:
     return coupons.redemption_join_fanout(_t(spark, root, "coupon_redemptions"), _t(spark, root, "coupons"))
 
 
+def _performance(spark: SparkSession, root: str) -> DataFrame:
+    return coupons.coupon_performance(_t(spark, root, "coupons"), _t(spark, root, "coupon_redemptions"))
+
+
 def coupon_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per coupon: products, first campaign and redemptions, ranked."""
-    return coupons.coupon_performance(_t(spark, root, "coupons"), _t(spark, root, "coupon_redemptions"))
+    return coupons.rank_coupons(_performance(spark, root), Workspace(spark, "coupon_performance").save)
 
 
 def coupon_redemption_stats(spark: SparkSession, root: str) -> DataFrame:
     """Share of coupons redeemed and the spread of redemptions."""
-    return coupons.coupon_redemption_stats(
-        coupons.coupon_performance(_t(spark, root, "coupons"), _t(spark, root, "coupon_redemptions"))
-    )
+    return coupons.coupon_redemption_stats(_performance(spark, root))
 
 
 def _success(spark: SparkSession, root: str) -> DataFrame:
@@ -735,7 +737,8 @@ def coupon_product_success(spark: SparkSession, root: str) -> DataFrame:
 
 def coupon_success_tiers(spark: SparkSession, root: str) -> DataFrame:
     """Products per success tier and the five with the most coupons in each."""
-    return coupons.coupon_success_tiers(_success(spark, root), 5)
+    success = Workspace(spark, "coupon_success_tiers").save(_success(spark, root), "success")
+    return coupons.coupon_success_tiers(success, 5)
 
 
 def department_coupon_success(spark: SparkSession, root: str) -> DataFrame:
@@ -1098,7 +1101,7 @@ def distribution_histograms(spark: SparkSession, root: str) -> DataFrame:
     """Histograms of the days between trips and of coupon coverage, redemptions and success."""
     ws = Workspace(spark, "distribution_histograms")
     gaps = ws.save(traffic.trip_gaps(traffic.shopping_trips(_lines(spark, root))), "trip_gaps")
-    performance = ws.save(coupon_performance(spark, root), "coupon_performance")
+    performance = ws.save(_performance(spark, root), "coupon_performance")
     found = {
         "trip_gap": stats.value_histogram(gaps, "days_since_last_trip", 50),
         "trip_gap_30": stats.value_histogram(gaps, "days_since_last_trip", 30, 0.0, 30.0),
