@@ -167,6 +167,18 @@ def test_token_counts_match_the_library(spark):
     assert Counter(map(tuple, token_counts.token_count_report(spark.createDataFrame(rows, SCHEMA), file, 50).collect())) == Counter(expected)
 
 
+def test_very_long_words_match_the_library():
+    import numpy as np
+    import tiktoken
+
+    encoder = byte_pairs.BytePairs(tokenizer_file("byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks={t: r for r, t in encoder.tokens.items()}, special_tokens={})
+    rng = random.Random(6)
+    words = ["".join(rng.choices(letters, k=n)) for letters in ("thein", "a", "=-", "éß中") for n in (1, 2, 33, 20_000)]
+    for word in words:
+        assert encoder.encode([word]) == [np.array(library.encode_ordinary(word), dtype="<u4").tobytes()]
+
+
 def test_encodings_match_the_library_and_decode_to_the_text(spark):
     import numpy as np
     import tiktoken
