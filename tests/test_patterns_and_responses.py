@@ -43,6 +43,15 @@ def test_itemsets_match_brute_force(spark, percent, n):
     assert not n or max(size for size, *_ in wanted.values()) > 2
 
 
+def test_itemsets_of_wide_baskets_in_many_tasks(spark):
+    # Made-up baskets for the test: 300 items are frequent but few sets are, and some baskets hold 200 items.
+    rng = random.Random(3)
+    baskets = [{f"i{x:03}" for x in rng.sample(range(300), 200 if i % 40 == 0 else 8)} | ({"a", "b", "c"} if i % 20 == 1 else set()) for i in range(4000)]
+    rows = spark.createDataFrame([(i, x) for i, b in enumerate(baskets) for x in b], "basket_id long, item string").repartition(5)
+    got = {r["items"]: r["baskets"] for r in patterns.frequent_itemsets(rows, Workspace(spark, "test").save, 3).collect()}
+    assert got == {"a + b": 200, "a + c": 200, "b + c": 200, "a + b + c": 200}
+
+
 def test_category_itemsets_of_the_smallest_tables(spark):
     root = data_dir("sf0.001")
     held = defaultdict(set)
