@@ -77,6 +77,29 @@ def test_recommendations_look_past_bought_products(spark):
     assert [(r.household_id, r.recommendation_rank, r.product_id) for r in got] == [(7, 1, 26), (7, 2, 27), (7, 3, 28)]
 
 
+def test_recommendations_of_many_sources_read_few_companions(spark):
+    # Made-up baskets for the test: 60 households with 40 products each out of 80.
+    rng = random.Random(4)
+    held = [(h, 10 * h + b, p) for h in range(60) for mine in [rng.sample(range(80), 40)] for b in range(10) for p in rng.sample(mine, 6)]
+    table = spark.createDataFrame(held, "household_id long, basket_id long, product_id long")
+    companions = patterns.product_companions(table.select("basket_id", "product_id"), 20)
+    steps = {}
+    keep = lambda df, name: steps.setdefault(name, Workspace(spark, "test").save(df, name))
+    got = {(r.household_id, r.recommendation_rank): (r.product_id, r.score, r.because_of) for r in patterns.recommend_products(table.select("household_id", "product_id").distinct(), companions, 5, keep).collect()}
+    baskets, bought = defaultdict(set), defaultdict(set)
+    for h, b, p in held:
+        baskets[p].add(b)
+        bought[h].add(p)
+    often = [p for p in baskets if len(baskets[p]) >= 20]
+    wanted = {}
+    for h, mine in bought.items():
+        best = {p: max((len(baskets[q] & baskets[p]) / len(baskets[q]), -q) for q in often if q in mine) for p in often if p not in mine}
+        for n, (p, (score, q)) in enumerate(sorted(best.items(), key=lambda x: (-x[1][0], x[0]))[:5], 1):
+            wanted[h, n] = (p, score, -q)
+    assert got == wanted and len(got) == 300
+    assert steps["asked_sources"].count() < steps["bought_sources"].count()
+
+
 def test_elasticity_of_close_and_steady_prices(spark):
     # Made-up lines for the test: units fall with the square of the price; prices differ by 1 in 10,000.
     rows = [(1, w, 10**8 - 2 * w * 10**4, (10**8 - 2 * w * 10**4) * (1 + w / 10**4)) for w in range(5)]
