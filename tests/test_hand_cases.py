@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators import baskets, coupons, model, stats
+from tillroll.operators import baskets, coupons, model, quality, stats
 
 
 def test_association_rules_prune_items_not_pairs(spark):
@@ -248,3 +248,15 @@ def test_lowess_matches_a_direct_fit_on_long_tails(spark):
     assert np.abs(np.array([r.fitted for r in curve]) - direct_lowess(x, y, [r.x for r in curve])).max() < 0.01
     constant = lowess_curves(df.filter("churn = 0"), ["f"]).collect()
     assert all(abs(r.fitted) < 1e-9 for r in constant)
+
+
+def test_comparing_rows_is_spread_by_their_number(spark, monkeypatch):
+    # Made-up rows for the test: every row three times, with nulls and both zeros.
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 100)
+    rows = [(i, None if i % 7 == 0 else "x", 0.0 if n else -0.0) for n in range(3) for i in range(500)]
+    table = spark.createDataFrame(rows, "a long, b string, c double").coalesce(1)
+    compared = quality.equal_rows(table)
+    assert compared.rdd.getNumPartitions() == 17
+    assert [tuple(r) for r in compared.groupBy("_k").count().collect()] == [(3, 500)]
+    assert quality.repeated_row_count(table).first().repeated_rows == 1000
+    assert [tuple(r) for r in quality.duplicate_rows({"t": table}).collect()] == [("t", 1500, 1000, 500)]
