@@ -3,7 +3,7 @@
 import math
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -67,6 +67,25 @@ def test_category_itemsets_of_the_smallest_tables(spark):
         assert all(" + ".join(part) in names for k in range(2, len(s)) for part in combinations(s, k))
 
 
+@pytest.mark.parametrize("trips", [0, 2, 9])
+def test_sequences_match_brute_force(spark, trips):
+    # Made-up trips for the test; with two trips a household there is no run of three.
+    rng = random.Random(trips)
+    homes = [[set(rng.sample("abcdefgh", rng.choice([1, 2, 5]))) for _ in range(trips)] for _ in range(20)]
+    runs = {k: [home[i : i + k] for home in homes for i in range(trips - k + 1)] for k in (2, 3)}
+    rows = [tuple(sorted(home[j]) if j < trips else None for j in (i, i + 1, i + 2)) for home in homes for i in range(trips)]
+    table = spark.createDataFrame(rows, "c1 array<string>, c2 array<string>, c3 array<string>")
+    got = {(r.antecedent, r.consequent): tuple(r)[2:] for r in patterns.sequential_patterns(table, Workspace(spark, "test").save, 10).collect()}
+    wanted = {}
+    for k, found in runs.items():
+        for s in product("abcdefgh", repeat=k):
+            held = sum(all(c in trip for c, trip in zip(s, run)) for run in found)
+            if held and 10 * held >= len(found):
+                begun = sum(all(c in trip for c, trip in zip(s[:-1], run)) for run in found)
+                wanted[" > ".join(s[:-1]), s[-1]] = (k, held, held / len(found), held / begun)
+    assert got == wanted and bool(got) == bool(trips)
+
+
 def test_recommendations_look_past_bought_products(spark):
     # Made-up baskets for the test: product 0 goes with 1 to 30, of which the household has 1 to 25.
     pairs = [(b, p) for b in range(30) for p in [0, *range(1, 31 - b)]]
